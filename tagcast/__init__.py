@@ -8,4 +8,12 @@ keyed by ``instance_id`` (one plant or controller), so one job serves all
 plants at once.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few pandas steps run in Python workers. Ship this package's functions
+# by value so workers need no installed copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

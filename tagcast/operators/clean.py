@@ -3,7 +3,7 @@
 Clipping bounds are per-instance statistics from one grouped aggregate that
 is joined back (adaptive execution broadcasts it when it is small, which it
 is: one row per instance). Gap filling is a per-instance scan in time order;
-it runs on the blocked layout of :mod:`tagcast.operators.series`, so a very
+it runs on the chunked scans of :mod:`tagcast.operators.series`, so a very
 long series is split over many tasks instead of one.
 """
 
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagcast.functions.columns import clip
+from tagcast.functions.sql import clip_sql, q
 from tagcast.operators import series
 
 IQR_FENCE = 2.5
@@ -38,29 +38,29 @@ def clip_iqr(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("inst
     """
     aggs = []
     for c in columns:
-        value = F.col(c).cast("double")
+        value = f"CAST({q(c)} AS DOUBLE)"
         if approx_accuracy:
-            q = F.percentile_approx(value, [0.25, 0.75], approx_accuracy)
+            quart = f"percentile_approx({value}, array(0.25D, 0.75D), {int(approx_accuracy)})"
         else:
-            q = F.percentile(value, F.array(F.lit(0.25), F.lit(0.75)))
-        aggs.append(q.alias(_stat(c, "q")))
+            quart = f"percentile({value}, array(0.25D, 0.75D))"
+        aggs.append(F.expr(f"{quart} AS {q(_stat(c, 'q'))}"))
     stats = df.groupBy(*keys).agg(*aggs)
-    bounds = [*keys]
+    bounds = [q(k) for k in keys]
     for c in columns:
-        q = F.col(_stat(c, "q"))
-        q1, q3 = q.getItem(0).cast("double"), q.getItem(1).cast("double")
-        iqr = q3 - q1
-        bounds += [(q1 - fence * iqr).alias(_stat(c, "lo")), (q3 + fence * iqr).alias(_stat(c, "hi"))]
-    stats = stats.select(*bounds)
+        q1 = f"CAST({q(_stat(c, 'q'))}[0] AS DOUBLE)"
+        q3 = f"CAST({q(_stat(c, 'q'))}[1] AS DOUBLE)"
+        bounds += [f"{q1} - {fence}D * ({q3} - {q1}) AS {q(_stat(c, 'lo'))}",
+                   f"{q3} + {fence}D * ({q3} - {q1}) AS {q(_stat(c, 'hi'))}"]
+    stats = stats.selectExpr(*bounds)
     joined = df.join(stats, list(keys), "left")
     out = []
     for name in df.columns:
         if name in columns:
-            value = F.col(name).cast("double")
-            out.append(clip(value, F.col(_stat(name, "lo")), F.col(_stat(name, "hi"))).alias(name))
+            value = f"CAST({q(name)} AS DOUBLE)"
+            out.append(f"{clip_sql(value, q(_stat(name, 'lo')), q(_stat(name, 'hi')))} AS {q(name)}")
         else:
-            out.append(F.col(name))
-    return joined.select(*out)
+            out.append(q(name))
+    return joined.selectExpr(*out)
 
 
 def clip_sigma(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("instance_id",),
@@ -68,20 +68,21 @@ def clip_sigma(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("in
     """Clip each column to mean +- fence sample deviations, only where the deviation is positive."""
     aggs = []
     for c in columns:
-        value = F.col(c).cast("double")
-        aggs += [F.avg(value).alias(_stat(c, "mean")), F.stddev_samp(value).alias(_stat(c, "sd"))]
+        value = f"CAST({q(c)} AS DOUBLE)"
+        aggs += [F.expr(f"avg({value}) AS {q(_stat(c, 'mean'))}"),
+                 F.expr(f"stddev_samp({value}) AS {q(_stat(c, 'sd'))}")]
     stats = df.groupBy(*keys).agg(*aggs)
     joined = df.join(stats, list(keys), "left")
     out = []
     for name in df.columns:
         if name in columns:
-            value = F.col(name).cast("double")
-            mean, sd = F.col(_stat(name, "mean")), F.col(_stat(name, "sd"))
-            clipped = clip(value, mean - fence * sd, mean + fence * sd)
-            out.append(F.when(sd > 0, clipped).otherwise(value).alias(name))
+            value = f"CAST({q(name)} AS DOUBLE)"
+            mean, sd = q(_stat(name, "mean")), q(_stat(name, "sd"))
+            clipped = clip_sql(value, f"({mean} - {fence}D * {sd})", f"({mean} + {fence}D * {sd})")
+            out.append(f"CASE WHEN {sd} > 0 THEN {clipped} ELSE {value} END AS {q(name)}")
         else:
-            out.append(F.col(name))
-    return joined.select(*out)
+            out.append(q(name))
+    return joined.selectExpr(*out)
 
 
 def fill_gaps(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("instance_id",),
@@ -93,25 +94,22 @@ def fill_gaps(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("ins
     Trailing nulls take the last value and leading nulls the first. A column
     with no values stays null. Output columns are doubles.
     """
-    cast = df.select(*[F.col(c).cast("double").alias(c) if c in columns else F.col(c)
-                       for c in df.columns])
+    cast = df.selectExpr(*[f"CAST({q(c)} AS DOUBLE) AS {q(c)}" if c in columns else q(c)
+                           for c in df.columns])
     carried = series.carry_neighbours(cast, columns, keys, time_col)
     out = []
     for name in df.columns:
         if name not in columns:
-            out.append(F.col(name))
+            out.append(q(name))
             continue
-        prev_v, prev_p = F.col(f"_prev_v__{name}"), F.col(f"_prev_p__{name}")
-        next_v, next_p = F.col(f"_next_v__{name}"), F.col(f"_next_p__{name}")
-        pos = F.col(series.POS)
-        steps = F.least(pos - prev_p, F.lit(limit)).cast("double")
-        span = (next_p - prev_p).cast("double")
-        interpolated = prev_v + (next_v - prev_v) * steps / span
-        filled = (F.when(F.col(name).isNotNull(), F.col(name))
-                  .when(prev_v.isNotNull() & next_v.isNotNull(), interpolated)
-                  .otherwise(F.coalesce(prev_v, next_v)))
-        out.append(filled.alias(name))
-    return carried.select(*out)
+        pv, pp = q(f"_prev_v__{name}"), q(f"_prev_p__{name}")
+        nv, np_ = q(f"_next_v__{name}"), q(f"_next_p__{name}")
+        interpolated = (f"{pv} + ({nv} - {pv}) * CAST(least({series.POS} - {pp}, {int(limit)}) AS DOUBLE)"
+                        f" / CAST({np_} - {pp} AS DOUBLE)")
+        out.append(f"CASE WHEN {q(name)} IS NOT NULL THEN {q(name)} "
+                   f"WHEN {pv} IS NOT NULL AND {nv} IS NOT NULL THEN {interpolated} "
+                   f"ELSE coalesce({pv}, {nv}) END AS {q(name)}")
+    return carried.selectExpr(*out)
 
 
 def forward_back_fill(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("instance_id",),
@@ -121,11 +119,10 @@ def forward_back_fill(df: DataFrame, columns: Sequence[str], keys: Sequence[str]
     out = []
     for name in df.columns:
         if name in columns:
-            out.append(F.coalesce(F.col(name), F.col(f"_prev_v__{name}"),
-                                  F.col(f"_next_v__{name}")).alias(name))
+            out.append(f"coalesce({q(name)}, {q(f'_prev_v__{name}')}, {q(f'_next_v__{name}')}) AS {q(name)}")
         else:
-            out.append(F.col(name))
-    return carried.select(*out)
+            out.append(q(name))
+    return carried.selectExpr(*out)
 
 
 def clean_series(readings: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("instance_id",),

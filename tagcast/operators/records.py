@@ -13,17 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagcast.functions.columns import nan_to_null, parse_record_time
+from tagcast.functions.columns import parse_record_time
+from tagcast.functions.sql import nan_to_null_sql, q
 from tagcast.schemas import LEGACY_MEASUREMENTS, SENSOR_FLAGS, SENSOR_MEASUREMENTS
 
 
-def _typed_measurements(measurements: Sequence[str], flags: Sequence[str]) -> list:
+def _typed_measurements(measurements: Sequence[str], flags: Sequence[str]) -> list[str]:
     cols = []
     for name in measurements:
         if name in flags:
-            cols.append(F.col(name).cast("int").alias(name))
+            cols.append(f"CAST({q(name)} AS INT) AS {q(name)}")
         else:
-            cols.append(nan_to_null(name).alias(name))
+            cols.append(f"{nan_to_null_sql(name)} AS {q(name)}")
     return cols
 
 
@@ -34,10 +35,10 @@ def type_sensor_records(records: DataFrame, measurements: Sequence[str] = SENSOR
     Output columns: instance_id, id, timestamp, raw_timestamp, then the measurements.
     """
     return records.select(
-        "instance_id", F.col("id").cast("bigint").alias("id"),
+        F.col("instance_id"), F.col("id").cast("bigint").alias("id"),
         parse_record_time("timestamp").alias("timestamp"),
         F.col("timestamp").alias("raw_timestamp"),
-        *_typed_measurements(measurements, flags),
+        *[F.expr(e) for e in _typed_measurements(measurements, flags)],
     )
 
 
@@ -82,8 +83,8 @@ def legacy_readings(records: DataFrame) -> DataFrame:
     order = F.struct(F.col("_metadata.file_path").alias("f"),
                      F.col("_metadata.row_index").alias("r"))
     typed = records.select(
-        "instance_id", parse_record_time("timestamp").alias("timestamp"),
-        *[nan_to_null(c).alias(c) for c in LEGACY_MEASUREMENTS],
+        F.col("instance_id"), parse_record_time("timestamp").alias("timestamp"),
+        *[F.expr(f"{nan_to_null_sql(c)} AS {q(c)}") for c in LEGACY_MEASUREMENTS],
         order.alias("_stored"),
     )
     return dedupe_readings(typed, tiebreak="_stored").drop("_stored")
@@ -92,8 +93,6 @@ def legacy_readings(records: DataFrame) -> DataFrame:
 def records_to_snapshots(typed: DataFrame, measurements: Sequence[str] = SENSOR_MEASUREMENTS,
                          keep: Sequence[str] = ("instance_id", "id", "timestamp")) -> DataFrame:
     """Each record becomes a map from measurement name to value, missing cells left out."""
-    pairs = []
-    for name in measurements:
-        pairs += [F.lit(name), nan_to_null(name)]
-    values = F.map_filter(F.create_map(*pairs), lambda k, v: v.isNotNull())
-    return typed.select(*keep, values.alias("tag_values"))
+    pairs = ", ".join(f"'{name}', {nan_to_null_sql(name)}" for name in measurements)
+    values = F.expr(f"map_filter(map({pairs}), (k, v) -> v IS NOT NULL) AS tag_values")
+    return typed.select(*keep, values)

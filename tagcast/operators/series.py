@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagcast.functions.sql import q
+
 POS = "_pos"
 COUNT = "_n"
 CHUNK = "_chunk"
@@ -78,47 +80,47 @@ def carry_neighbours(df: DataFrame, columns: Sequence[str], keys: Sequence[str]
     non-null value at or before the row; ``_next_v__c`` / ``_next_p__c`` the
     first at or after it. Null when there is none.
     """
-    local, w = _local(df, keys, time_col, chunk_seconds)
-    w_before = w.rowsBetween(Window.unboundedPreceding, 0)
-    w_after = (Window.partitionBy(*keys, CHUNK).orderBy(F.col(time_col).desc())
-               .rowsBetween(Window.unboundedPreceding, 0))
+    local, _ = _local(df, keys, time_col, chunk_seconds)
+    part = ", ".join([q(k) for k in keys] + [CHUNK])
+    asc = (f"OVER (PARTITION BY {part} ORDER BY {q(time_col)} ASC "
+           f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")
+    desc = (f"OVER (PARTITION BY {part} ORDER BY {q(time_col)} DESC "
+            f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")
+    marks = {c: f"CASE WHEN {q(c)} IS NOT NULL THEN named_struct('p', _lrn, 'v', {q(c)}) END" for c in columns}
+    local_exprs = ["*"]
     for c in columns:
-        mark = F.when(F.col(c).isNotNull(), F.struct(F.col("_lrn").alias("p"), F.col(c).alias("v")))
-        local = (local.withColumn(f"_lp__{c}", F.last(mark, ignorenulls=True).over(w_before))
-                 .withColumn(f"_ln__{c}", F.last(mark, ignorenulls=True).over(w_after)))
+        local_exprs += [f"last({marks[c]}, true) {asc} AS {q('_lp__' + c)}",
+                        f"last({marks[c]}, true) {desc} AS {q('_ln__' + c)}"]
+    local = local.selectExpr(*local_exprs)
 
-    aggs = [F.count(F.lit(1)).alias("_cn")]
+    aggs = [F.expr("count(1) AS _cn")]
     for c in columns:
-        mark = F.when(F.col(c).isNotNull(), F.struct(F.col("_lrn").alias("p"), F.col(c).alias("v")))
-        aggs += [F.max(mark).alias(f"_cl__{c}"), F.min(mark).alias(f"_cf__{c}")]
+        aggs += [F.expr(f"max({marks[c]}) AS {q('_cl__' + c)}"), F.expr(f"min({marks[c]}) AS {q('_cf__' + c)}")]
     summary = _offsets(local.groupBy(*keys, CHUNK).agg(*aggs), keys)
-    before = Window.partitionBy(*keys).orderBy(F.col(CHUNK).asc()).rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy(*keys).orderBy(F.col(CHUNK).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    carried = [*keys, CHUNK, "_offset", COUNT]
+    kpart = ", ".join(q(k) for k in keys)
+    before = f"OVER (PARTITION BY {kpart} ORDER BY {CHUNK} ASC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    after = f"OVER (PARTITION BY {kpart} ORDER BY {CHUNK} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    carried = [q(k) for k in keys] + [CHUNK, "_offset", COUNT]
     for c in columns:
-        last_here = F.when(F.col(f"_cl__{c}").isNotNull(),
-                           F.struct((F.col("_offset") + F.col(f"_cl__{c}.p") - 1).alias("p"),
-                                    F.col(f"_cl__{c}.v").alias("v")))
-        first_here = F.when(F.col(f"_cf__{c}").isNotNull(),
-                            F.struct((F.col("_offset") + F.col(f"_cf__{c}.p") - 1).alias("p"),
-                                     F.col(f"_cf__{c}.v").alias("v")))
-        carried += [F.last(last_here, ignorenulls=True).over(before).alias(f"_in_prev__{c}"),
-                    F.last(first_here, ignorenulls=True).over(after).alias(f"_in_next__{c}")]
-    summary = summary.select(*carried)
+        cl, cf = q("_cl__" + c), q("_cf__" + c)
+        last_here = f"CASE WHEN {cl} IS NOT NULL THEN named_struct('p', _offset + {cl}.p - 1, 'v', {cl}.v) END"
+        first_here = f"CASE WHEN {cf} IS NOT NULL THEN named_struct('p', _offset + {cf}.p - 1, 'v', {cf}.v) END"
+        carried += [f"last({last_here}, true) {before} AS {q('_in_prev__' + c)}",
+                    f"last({first_here}, true) {after} AS {q('_in_next__' + c)}"]
+    summary = summary.selectExpr(*carried)
 
     joined = local.join(summary, [*keys, CHUNK], "inner")
-    pos = F.col("_offset") + F.col("_lrn") - 1
-    out = [F.col(c) for c in df.columns] + [pos.alias(POS), F.col(COUNT)]
+    out = [q(c) for c in df.columns] + [f"_offset + _lrn - 1 AS {POS}", COUNT]
     for c in columns:
-        lp, ln = F.col(f"_lp__{c}"), F.col(f"_ln__{c}")
-        inp, inn = F.col(f"_in_prev__{c}"), F.col(f"_in_next__{c}")
+        lp, ln = q("_lp__" + c), q("_ln__" + c)
+        inp, inn = q("_in_prev__" + c), q("_in_next__" + c)
         out += [
-            F.when(lp.isNotNull(), lp["v"]).otherwise(inp["v"]).alias(f"_prev_v__{c}"),
-            F.when(lp.isNotNull(), F.col("_offset") + lp["p"] - 1).otherwise(inp["p"]).alias(f"_prev_p__{c}"),
-            F.when(ln.isNotNull(), ln["v"]).otherwise(inn["v"]).alias(f"_next_v__{c}"),
-            F.when(ln.isNotNull(), F.col("_offset") + ln["p"] - 1).otherwise(inn["p"]).alias(f"_next_p__{c}"),
+            f"CASE WHEN {lp} IS NOT NULL THEN {lp}.v ELSE {inp}.v END AS {q('_prev_v__' + c)}",
+            f"CASE WHEN {lp} IS NOT NULL THEN _offset + {lp}.p - 1 ELSE {inp}.p END AS {q('_prev_p__' + c)}",
+            f"CASE WHEN {ln} IS NOT NULL THEN {ln}.v ELSE {inn}.v END AS {q('_next_v__' + c)}",
+            f"CASE WHEN {ln} IS NOT NULL THEN _offset + {ln}.p - 1 ELSE {inn}.p END AS {q('_next_p__' + c)}",
         ]
-    return joined.select(*out)
+    return joined.selectExpr(*out)
 
 
 def blocked(positioned: DataFrame, keys: Sequence[str] = ("instance_id",), lookback: int = 0,
