@@ -79,12 +79,12 @@ def recent_control_records(log: DataFrame, limit: int = 100) -> DataFrame:
         F.col("_x.prediction_time").alias("prediction_time"))
 
 
-def performance_stats(log: DataFrame, requested: DataFrame, since) -> DataFrame:
+def performance_stats(log: DataFrame, requested: DataFrame, since: Column) -> DataFrame:
     """Mean metrics per requested (instance_id, model_type) over rows at or after ``since``.
 
     Keys with no rows get count 0 and nulls (left join from the request).
     """
-    recent = log.where(F.col("timestamp") >= F.lit(since).cast("timestamp"))
+    recent = log.where(F.col("timestamp") >= since)
     stats = recent.groupBy("instance_id", "model_type").agg(
         F.avg("rmse").alias("avg_rmse"), F.avg("mae").alias("avg_mae"), F.avg("r2").alias("avg_r2"),
         F.count(F.lit(1)).alias("sample_count"), F.min("timestamp").alias("first_record"),

@@ -5,8 +5,6 @@ decisions with and without a model, their log rows, history and status.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from tagcast.operators import control
 from tagcast.operators.column_models import LinearResponseTrajectory, MeanOfInputsModel
 from tagcast.sources.tables import read_table
 
-AS_OF = dt.datetime(2024, 3, 15, 0, 0, 0)
+AS_OF = "2024-03-15 00:00:00"
 LATEST_TAGS = ["bio2_end_do_meas", "inflow_rate2", "inflow_nh3", "bio2_mlss_meas"]
 LATEST_DEFAULT = 0.0
 REQUIRED_SNAPSHOT_KEYS = ["inflow_rate2", "inflow_nh3"]

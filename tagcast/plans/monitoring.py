@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from tagcast.operators import monitor
 from tagcast.plans.control import promoted_configs
 from tagcast.sources.tables import read_table
 
-AS_OF = dt.datetime(2024, 3, 15, 0, 0, 0)
+AS_OF = "2024-03-15 00:00:00"
 STATS_DAYS = 7
 RECENT_LIMIT = 100
 
@@ -41,7 +39,7 @@ def performance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     instances = read_table(spark, data_dir, "controller_configs").select("instance_id").distinct()
     roles = instances.select("instance_id", F.explode(F.array(F.lit("FORMAL"), F.lit("SHADOW"))).alias(
         "model_type"))
-    since = AS_OF - dt.timedelta(days=STATS_DAYS)
+    since = F.lit(AS_OF).cast("timestamp") - F.make_dt_interval(days=F.lit(STATS_DAYS))
     return monitor.performance_stats(read_table(spark, data_dir, "performance_log"), roles, since)
 
 
