@@ -29,13 +29,14 @@ def _typed_measurements(measurements: Sequence[str], flags: Sequence[str]) -> li
 
 
 def type_sensor_records(records: DataFrame, measurements: Sequence[str] = SENSOR_MEASUREMENTS,
-                        flags: Sequence[str] = SENSOR_FLAGS) -> DataFrame:
+                        flags: Sequence[str] = SENSOR_FLAGS, carry: Sequence[str] = ()) -> DataFrame:
     """Parse text times and turn NaN into null; rows with bad times keep a null time.
 
-    Output columns: instance_id, id, timestamp, raw_timestamp, then the measurements.
+    Output columns: the ``carry`` columns, instance_id, id, timestamp,
+    raw_timestamp, then the measurements.
     """
     return records.select(
-        F.col("instance_id"), F.col("id").cast("bigint").alias("id"),
+        *[F.col(c) for c in carry], F.col("instance_id"), F.col("id").cast("bigint").alias("id"),
         parse_record_time("timestamp").alias("timestamp"),
         F.col("timestamp").alias("raw_timestamp"),
         *[F.expr(e) for e in _typed_measurements(measurements, flags)],

@@ -76,3 +76,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
         return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+
+
+def materialize(df):
+    """Cut a DataFrame's lineage with a reliable checkpoint in the checkpoint folder.
+
+    Used where one intermediate table feeds several branches of a plan, so
+    the upstream work runs once and a lost executor recomputes from the
+    checkpoint rather than from the sources.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
