@@ -25,10 +25,10 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a partitioned table has been written at ``path``."""
+    """Whether a Parquet table (partitioned or not) has been written at ``path``."""
     if "://" not in path or path.startswith("file:"):
         local = path[len("file:"):] if path.startswith("file:") else path
-        return os.path.isdir(local) and any("=" in n for n in os.listdir(local))
+        return os.path.isdir(local) and any("=" in n or n.endswith(".parquet") for n in os.listdir(local))
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
