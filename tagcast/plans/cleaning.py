@@ -234,3 +234,13 @@ SELECT instance_id, timestamp, position,
        ELSE 'test' END AS split
 FROM p
 """
+
+
+def land_sensor_records(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Write typed records and the bad-time quarantine as tables; return their row counts."""
+    typed, bad = records.ingest_sensor_records(_records(spark, data_dir))
+    typed.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/records")
+    bad.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/quarantine")
+    landed = spark.read.parquet(f"{out_dir.rstrip('/')}/records").count()
+    quarantined = spark.read.parquet(f"{out_dir.rstrip('/')}/quarantine").count()
+    return {"landed": landed, "quarantined": quarantined}

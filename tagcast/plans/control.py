@@ -248,3 +248,16 @@ SELECT instance_id, arg_max_null(config_id, (updated_at, config_id)) AS config_i
   max(updated_at) AS updated_at, true AS is_active
 FROM controller_configs GROUP BY instance_id
 """
+
+
+def store_promotions(spark: SparkSession, store_path: str, promoted: DataFrame, at: str) -> DataFrame:
+    """Append a config version setting formalModelPath for each promoted instance.
+
+    ``promoted`` has ``instance_id``, ``promoted`` and ``formal_model_path``
+    (as from promote_shadow_models or auto_switch_models). Returns the
+    appended versions.
+    """
+    from tagcast.sources.stores import ConfigStore, formal_path_change
+
+    changes = formal_path_change(promoted.where(F.col("promoted")).select("instance_id", "formal_model_path"))
+    return ConfigStore(store_path).append_changes(spark, changes, at)
