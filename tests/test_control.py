@@ -101,3 +101,18 @@ def test_config_resolution_newest_non_null(spark):
     assert (got.target_sp, got.deadband_lower, got.controller_name) == (40.0, 38.0, "A")
     assert (got.deadband_upper, got.mv_max_change, got.good_threshold) == (50.5, 10.0, 0.9)
     assert [r.config_id for r in cfg.unparsed_versions(versions).collect()] == [3]
+
+
+@pytest.mark.parametrize("block_rows", [5, 50_000])
+def test_block_fold_equals_sequential_fold(spark, sf_dir, block_rows):
+    from tagcast.sources.tables import read_table
+    ticks = read_table(spark, sf_dir, "control_ticks")
+    resolved = cfg.resolve_configs(read_table(spark, sf_dir, "controller_configs"))
+    decidable = control.decision_ticks(ticks, resolved)
+    sequential = control.fold_decisions(decidable.withColumn("model_role", F.lit(None).cast("string")))
+    parallel = control.fold_proportional(decidable, block_rows=block_rows)
+
+    def rows(df):
+        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r)
+                      for r in df.select(*control.DECISION_COLUMNS).collect())
+    assert rows(parallel) == rows(sequential)
