@@ -261,3 +261,52 @@ def store_promotions(spark: SparkSession, store_path: str, promoted: DataFrame,
 
     changes = formal_path_change(promoted.where(F.col("promoted")).select("instance_id", "formal_model_path"))
     return ConfigStore(store_path).append_changes(spark, changes, at)
+
+
+# Resolved settings needed by the log queries: newest non-null value per key
+# over config versions whose text is a JSON object.
+RESOLVED_SETTINGS_SQL = """
+WITH v AS (
+  SELECT instance_id, config_id, updated_at,
+    CASE WHEN json_valid(config_json) THEN config_json END AS valid_json
+  FROM controller_configs),
+o AS (SELECT *, CASE WHEN json_type(valid_json) = 'OBJECT' THEN valid_json END AS j FROM v),
+k AS (
+  SELECT instance_id, config_id, updated_at,
+    json_extract_string(j, '$.controllerName') AS controller_name,
+    json_extract_string(j, '$.instanceName') AS instance_name,
+    TRY_CAST(json_extract_string(j, '$.targetSP') AS DOUBLE) AS target_sp,
+    TRY_CAST(json_extract_string(j, '$.mpcEnabled') AS BOOLEAN) AS mpc_enabled,
+    TRY_CAST(json_extract_string(j, '$.useShadowModel') AS BOOLEAN) AS use_shadow_model,
+    json_extract_string(j, '$.formalModelPath') AS formal_model_path,
+    json_extract_string(j, '$.shadowModelPath') AS shadow_model_path,
+    CASE WHEN json_type(j, '$.healthThresholdConfig') = 'OBJECT'
+      THEN json_extract(j, '$.healthThresholdConfig') END AS health
+  FROM o WHERE j IS NOT NULL)
+SELECT instance_id,
+  coalesce(arg_max(controller_name, (updated_at, config_id)) FILTER (WHERE controller_name IS NOT NULL),
+           'mpc-' || instance_id) AS controller_name,
+  arg_max(instance_name, (updated_at, config_id)) FILTER (WHERE instance_name IS NOT NULL) AS instance_name,
+  coalesce(arg_max(target_sp, (updated_at, config_id)) FILTER (WHERE target_sp IS NOT NULL), 50.0) AS target_sp,
+  coalesce(arg_max(mpc_enabled, (updated_at, config_id)) FILTER (WHERE mpc_enabled IS NOT NULL), true)
+    AS mpc_enabled,
+  coalesce(arg_max(use_shadow_model, (updated_at, config_id)) FILTER (WHERE use_shadow_model IS NOT NULL), false)
+    AS use_shadow_model,
+  arg_max(formal_model_path, (updated_at, config_id)) FILTER (WHERE formal_model_path IS NOT NULL)
+    AS formal_model_path,
+  arg_max(shadow_model_path, (updated_at, config_id)) FILTER (WHERE shadow_model_path IS NOT NULL)
+    AS shadow_model_path,
+  coalesce(TRY_CAST(json_extract_string(arg_max(health, (updated_at, config_id)) FILTER (WHERE health IS NOT NULL),
+    '$.goodThreshold') AS DOUBLE), 0.9) AS good_threshold,
+  coalesce(TRY_CAST(json_extract_string(arg_max(health, (updated_at, config_id)) FILTER (WHERE health IS NOT NULL),
+    '$.normalThreshold') AS DOUBLE), 0.7) AS normal_threshold
+FROM k GROUP BY instance_id
+"""
+
+ATTACH_CONFIGS_SQL = """
+WITH r AS (""" + RESOLVED_SETTINGS_SQL + """)SELECT t.tick_id, t.instance_id, t.timestamp, r.instance_id IS NOT NULL AS has_config,
+  coalesce(r.controller_name, 'mpc-' || t.instance_id) AS controller_name,
+  coalesce(r.target_sp, 50.0) AS target_sp, coalesce(r.mpc_enabled, true) AS mpc_enabled,
+  coalesce(r.use_shadow_model, false) AS use_shadow_model, r.formal_model_path, r.shadow_model_path
+FROM control_ticks t LEFT JOIN r USING (instance_id)
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagcast.operators import configs as cfg
 from tagcast.operators import monitor
-from tagcast.plans.control import promoted_configs
+from tagcast.plans.control import RESOLVED_SETTINGS_SQL, promoted_configs
 from tagcast.sources.tables import read_table
 
 AS_OF = "2024-03-15 00:00:00"
@@ -187,3 +187,45 @@ def write_served_models(spark: SparkSession, catalog_path: str, view_path: str)
     """Write the served view (newest version per name) of a model catalogue table."""
     from tagcast.sources.stores import ModelCatalog
     monitor.served_models(ModelCatalog(catalog_path).entries(spark)).write.mode("overwrite").parquet(view_path)
+
+HEALTH_LEVELS_SQL = f"""
+WITH r AS ({RESOLVED_SETTINGS_SQL})
+SELECT l.instance_id, l.timestamp, l.health_score,
+  CASE WHEN l.health_score IS NULL THEN 'NONE'
+       WHEN l.health_score >= coalesce(r.good_threshold, 0.9) THEN 'GOOD'
+       WHEN l.health_score >= coalesce(r.normal_threshold, 0.7) THEN 'NORMAL'
+       ELSE 'POOR' END AS health_level
+FROM control_log l LEFT JOIN r USING (instance_id)
+"""
+
+MONITOR_INSTANCES_SQL = f"""
+WITH r AS ({RESOLVED_SETTINGS_SQL}),
+c AS (SELECT instance_id, arg_max(mv_value, (timestamp, mv_value)) AS mv_value,
+        arg_max(cv_target, (timestamp, mv_value)) AS cv_value,
+        arg_max_null(health_score, (timestamp, mv_value)) AS health_score
+      FROM control_log GROUP BY instance_id),
+p AS (SELECT instance_id, arg_max_null(rmse, (timestamp, predict_time)) AS rmse,
+        arg_max_null(predicted_value, (timestamp, predict_time)) AS predicted_value,
+        arg_max_null(predict_time, (timestamp, predict_time)) AS predict_time
+      FROM performance_log GROUP BY instance_id)
+SELECT r.instance_id, r.instance_name,
+  CASE WHEN c.health_score IS NULL THEN 'NONE'
+       WHEN c.health_score >= r.good_threshold THEN 'GOOD'
+       WHEN c.health_score >= r.normal_threshold THEN 'NORMAL'
+       ELSE 'POOR' END AS health_level,
+  p.rmse, p.predicted_value, p.predict_time, c.mv_value, c.cv_value
+FROM r LEFT JOIN c USING (instance_id) LEFT JOIN p USING (instance_id)
+"""
+
+REGISTER_MODELS_SQL = """
+WITH newest AS (SELECT model_name, max(version) AS version FROM model_catalog GROUP BY model_name),
+rows AS (SELECT m.* FROM model_catalog m JOIN newest USING (model_name, version))
+SELECT model_name, version,
+  arg_max(model_path, (registered_at, model_id)) AS model_path,
+  CASE WHEN lower(trim(arg_max(family, (registered_at, model_id)))) = 'lightboost' THEN 'lightgbm'
+       ELSE lower(trim(arg_max(family, (registered_at, model_id)))) END AS family,
+  list_sort(list_distinct(list(target))) AS targets,
+  max(registered_at) AS registered_at,
+  avg(coalesce(rmse, 0)) AS rmse, avg(coalesce(mae, 0)) AS mae, avg(coalesce(r2, 0)) AS r2
+FROM rows GROUP BY model_name, version
+"""

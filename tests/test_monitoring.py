@@ -30,3 +30,22 @@ def test_job_matches_sql(spark, duck, sf_dir, name, job, sql, keys):
     actual = job(spark, sf_dir).toPandas()
     expected = duck.sql(sql).df()
     assert_frames_match(actual, expected, keys, rel=1e-9, abs_tol=1e-9)
+
+
+MORE = [
+    ("health_levels", monitoring.health_levels, monitoring.HEALTH_LEVELS_SQL,
+     ["instance_id", "timestamp", "health_score"]),
+    ("monitor_instances", monitoring.monitor_instances, monitoring.MONITOR_INSTANCES_SQL, ["instance_id"]),
+    ("register_models", monitoring.register_models, monitoring.REGISTER_MODELS_SQL, ["model_name"]),
+    ("attach_configs", control.attach_configs, control.ATTACH_CONFIGS_SQL, ["tick_id"]),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,keys", MORE, ids=[c[0] for c in MORE])
+def test_more_jobs_match_sql(spark, duck, sf_dir, name, job, sql, keys):
+    actual = job(spark, sf_dir).toPandas()
+    expected = duck.sql(sql).df()
+    if name == "register_models":
+        actual["targets"] = actual["targets"].map(list)
+        expected["targets"] = expected["targets"].map(list)
+    assert_frames_match(actual, expected, keys, rel=1e-9, abs_tol=1e-9)
