@@ -268,3 +268,17 @@ def retrain_on_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     _, manifest = train_bundle(frame, TARGETS, labels, "retrained_on_alert", scratch_path(spark, "bundles"),
                                "adaptive", None, HORIZON)
     return catalog.register(spark, manifest, "catboost", RETRAIN_AT)
+
+
+def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three expanding folds over each instance's 'train' rows of the training frame.
+
+    With ``m = n // 4`` of an instance's ``n`` train rows, fold k tests the
+    ``m`` rows from ``n - (3 - k) * m`` and trains on every earlier row.
+    """
+    from tagcast.operators import splits
+
+    train = training_frame(spark, data_dir).where(F.col("split") == "train").select("instance_id", "timestamp")
+    folds = splits.time_series_folds(series.with_positions(train), 3)
+    return folds.select("instance_id", "timestamp", F.col(series.POS).alias("position"),
+                        F.col("fold").cast("int").alias("fold"), "role")
