@@ -310,3 +310,26 @@ WITH r AS (""" + RESOLVED_SETTINGS_SQL + """)SELECT t.tick_id, t.instance_id, t.
   coalesce(r.use_shadow_model, false) AS use_shadow_model, r.formal_model_path, r.shadow_model_path
 FROM control_ticks t LEFT JOIN r USING (instance_id)
 """
+
+
+def run_control(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Decide every tick and write decisions, both logs and per-instance state.
+
+    Logs are appended to date-partitioned tables that skip rows already
+    stored, so rerunning the job writes each log row once. State holds the
+    last accepted move, the accepted count and the last accepted time.
+    """
+    from tagcast.session import materialize
+    from tagcast.sources.stores import LogTable
+
+    resolved = resolved_configs(spark, data_dir)
+    decisions = materialize(control.decide(_ticks(spark, data_dir), resolved))
+    root = out_dir.rstrip("/")
+    decisions.write.mode("overwrite").parquet(f"{root}/decisions")
+    LogTable(f"{root}/control_log").append(spark, control.control_log_rows(decisions, resolved))
+    LogTable(f"{root}/performance_log").append(spark, control.performance_rows(decisions, resolved))
+    state = decisions.where(F.col("accepted")).groupBy("instance_id").agg(
+        F.max_by("mv_value", "timestamp").alias("last_mv"), F.count(F.lit(1)).alias("accepted_count"),
+        F.max("timestamp").alias("last_ts"))
+    state.write.mode("overwrite").parquet(f"{root}/state")
+    return decisions
