@@ -153,10 +153,14 @@ def breaches(metric: Column, operator: Column, threshold: Column) -> Column:
 def retrain_alerts(log: DataFrame, resolved: DataFrame) -> DataFrame:
     """Runs of consecutive breaching FORMAL rows at least ``retrain_count`` long.
 
-    Rows order by timestamp, predict_time and then the metric values, so
-    repeats order deterministically. A run id is the running count of
-    non-breaching rows.
+    Rows order by timestamp, predict_time and then the remaining values, so
+    repeats order deterministically. A row's run id is the running count of
+    non-breaching rows before it, computed per time chunk and stitched by
+    prefix sums, so one instance's log is spread over many tasks. Runs are
+    then plain grouped aggregates.
     """
+    from tagcast.operators import series
+
     conds = resolved.where(F.col("retrain_metric").isNotNull()).select(
         "instance_id", F.lower("retrain_metric").alias("_metric"), "retrain_operator",
         "retrain_threshold", "retrain_count")
@@ -164,19 +168,22 @@ def retrain_alerts(log: DataFrame, resolved: DataFrame) -> DataFrame:
     value = (F.when(F.col("_metric") == "rmse", F.col("rmse")).when(F.col("_metric") == "mae", F.col("mae"))
              .when(F.col("_metric") == "r2", F.col("r2")))
     rows = rows.withColumn("_breach", breaches(value, F.col("retrain_operator"), F.col("retrain_threshold")))
-    w = Window.partitionBy("instance_id").orderBy("timestamp", "predict_time", "rmse", "mae", "r2",
-                                                  "predicted_value", "actual_value")
-    rows = rows.withColumn("_run", F.sum(F.when(~F.col("_breach"), 1).otherwise(0)).over(
-        w.rowsBetween(Window.unboundedPreceding, 0)))
-    run_w = Window.partitionBy("instance_id", "_run").orderBy("timestamp", "predict_time", "rmse", "mae", "r2",
-                                                              "predicted_value", "actual_value")
-    breaching = rows.where(F.col("_breach")).withColumn("_k", F.row_number().over(run_w))
+    rows = rows.withColumn("_calm", ~F.col("_breach"))
+    order = ["predict_time", "rmse", "mae", "r2", "predicted_value", "actual_value", "prediction_error",
+             "model_path", "sample_count", "extra_info"]
+    counted = series.running_counts(rows, ["_calm"], order=order)
+    breaching = counted.where(F.col("_breach")).withColumn("_run", F.col("_cum__calm"))
     runs = breaching.groupBy("instance_id", "_run", "retrain_count").agg(
-        F.min("timestamp").alias("run_start"), F.max("timestamp").alias("run_end"),
-        F.count(F.lit(1)).alias("run_length"),
-        F.max(F.when(F.col("_k") == F.col("retrain_count"), F.col("timestamp"))).alias("alert_at"))
-    return runs.where(F.col("run_length") >= F.col("retrain_count")).select(
-        "instance_id", "run_start", "alert_at", "run_end", F.col("run_length").cast("bigint").alias("run_length"))
+        F.min(series.POS).alias("_first"), F.min("timestamp").alias("run_start"),
+        F.max("timestamp").alias("run_end"), F.count(F.lit(1)).alias("run_length"))
+    long_runs = runs.where(F.col("run_length") >= F.col("retrain_count"))
+    # The alert row is the retrain_count-th row of the run: position first + count - 1.
+    alert_rows = breaching.select("instance_id", "_run", F.col(series.POS).alias("_p"),
+                                  F.col("timestamp").alias("alert_at"))
+    with_alert = long_runs.join(alert_rows, ["instance_id", "_run"], "inner").where(
+        F.col("_p") == F.col("_first") + F.col("retrain_count") - 1)
+    return with_alert.select("instance_id", "run_start", "alert_at", "run_end",
+                             F.col("run_length").cast("bigint").alias("run_length"))
 
 
 def shadow_promotions(log: DataFrame, resolved: DataFrame) -> DataFrame:

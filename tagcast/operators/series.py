@@ -177,3 +177,33 @@ def previous_values(df: DataFrame, columns: Sequence[str], keys: Sequence[str] =
         out.append(F.when(F.col("_lrn") == 1, F.col(f"_prev_last.{c}"))
                    .otherwise(F.col(f"_ll_{c}")).alias(f"_lag1_{c}"))
     return joined.select(*out)
+
+
+def running_counts(df: DataFrame, flags: Sequence[str], keys: Sequence[str] = ("instance_id",),
+                   time_col: str = "timestamp", order: Sequence[str] = (),
+                   chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Add ``_pos`` and, per boolean column f, ``_cum_<f>``: rows up to and including this one
+    (in ``time_col`` then ``order``) where f is true.
+
+    Times need not be distinct; ``order`` breaks ties (rows equal in every
+    ordering column are interchangeable). Computed per chunk and stitched by
+    prefix sums over the chunk table, like the positions.
+    """
+    chunked = df.withColumn(CHUNK, _chunk_expr(time_col, chunk_seconds))
+    part = [*keys, CHUNK]
+    sort = [F.col(time_col).asc(), *[F.col(c).asc() for c in order]]
+    w = Window.partitionBy(*part).orderBy(*sort)
+    frame = w.rowsBetween(Window.unboundedPreceding, 0)
+    local = chunked.withColumn("_lrn", F.row_number().over(w))
+    for f in flags:
+        local = local.withColumn(f"_lc_{f}", F.sum(F.col(f).cast("long")).over(frame))
+    summary = local.groupBy(*part).agg(F.max("_lrn").alias("_cn"),
+                                       *[F.sum(F.col(f).cast("long")).alias(f"_tc_{f}") for f in flags])
+    before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*part, F.coalesce(F.sum("_cn").over(before), F.lit(0)).alias("_offset"),
+                             *[F.coalesce(F.sum(f"_tc_{f}").over(before), F.lit(0)).alias(f"_to_{f}")
+                               for f in flags])
+    joined = local.join(summary, part, "inner")
+    out = [F.col(c) for c in df.columns] + [(F.col("_offset") + F.col("_lrn") - 1).alias(POS)]
+    out += [(F.col(f"_to_{f}") + F.col(f"_lc_{f}")).alias(f"_cum_{f}") for f in flags]
+    return joined.select(*out)

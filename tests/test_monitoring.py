@@ -49,3 +49,26 @@ def test_more_jobs_match_sql(spark, duck, sf_dir, name, job, sql, keys):
         actual["targets"] = actual["targets"].map(list)
         expected["targets"] = expected["targets"].map(list)
     assert_frames_match(actual, expected, keys, rel=1e-9, abs_tol=1e-9)
+
+
+def test_retrain_alert_runs(spark):
+    import datetime as dt
+    import json
+    base = dt.datetime(2024, 3, 1)
+    configs = spark.createDataFrame(
+        [(1, "p1", None, json.dumps({"autoRetrainCondition": {"metricType": "RMSE", "operator": ">",
+                                                               "threshold": 1.0, "consecutiveCount": 3}}),
+          base, base, True)],
+        "config_id bigint, instance_id string, controller_name string, config_json string, "
+        "created_at timestamp, updated_at timestamp, is_active boolean")
+    from tagcast.operators import configs as cfg
+    from tagcast.operators import monitor
+    # Made-up log rows: runs of breaching RMSE separated by calm rows, spread over several hours.
+    values = [2.0, 2.0, 2.0, 2.0, 0.5, 2.0, 2.0, 0.5, 3.0, 3.0, 3.0, None, 3.0]
+    rows = [("p1", base + dt.timedelta(minutes=50 * i), "FORMAL", None, v, 0.0, 0.0, 1.0, 1.0, 0.0,
+             base + dt.timedelta(minutes=50 * i), 1, "{}") for i, v in enumerate(values)]
+    from tagcast.schemas import PERFORMANCE_LOG_SCHEMA
+    log = spark.createDataFrame(rows, PERFORMANCE_LOG_SCHEMA)
+    got = monitor.retrain_alerts(log, cfg.resolve_configs(configs)).orderBy("run_start").collect()
+    assert [(r.run_length, r.alert_at) for r in got] == [(4, base + dt.timedelta(minutes=100)),
+                                                        (3, base + dt.timedelta(minutes=500))]
