@@ -110,7 +110,7 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
         "instance_id", "timestamp", F.col(series.POS).alias("position"), "split")
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results in DuckDB SQL, checked by the tests -----------------
 
 PARSED_SENSOR_RECORDS_SQL = """
 SELECT instance_id, id,

@@ -222,7 +222,7 @@ def score_formal_shadow(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.when(present, F.col("prediction")).alias("prediction"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results in DuckDB SQL, checked by the tests -----------------
 
 NORMALIZE_SNAPSHOTS_SQL = """
 SELECT tick_id, instance_id, coalesce(timestamp, TIMESTAMPTZ '2024-03-15 00:00:00+00') AS timestamp,

@@ -84,7 +84,7 @@ def query_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return query_data(spark, data_dir, "history")
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results in DuckDB SQL, checked by the tests -----------------
 
 _POINTS_SQL = """
 SELECT instance_id, tag, time,

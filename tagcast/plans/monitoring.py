@@ -102,7 +102,7 @@ def monitor_instances(spark: SparkSession, data_dir: str) -> DataFrame:
                                      _resolved(spark, data_dir))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results in DuckDB SQL, checked by the tests -----------------
 
 RECENT_CONTROL_RECORDS_SQL = """
 WITH r AS (

@@ -1,4 +1,4 @@
-"""Cleaning jobs against their DuckDB reference SQL, plus worked examples."""
+"""Cleaning jobs against the same results stated in DuckDB SQL, plus worked examples."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Historian and range-scan jobs against their DuckDB reference SQL."""
+"""Historian and range-scan jobs against the same results stated in DuckDB SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Monitoring and control-table jobs against their DuckDB reference SQL."""
+"""Monitoring and control-table jobs against the same results stated in DuckDB SQL."""
 
 from __future__ import annotations
 
