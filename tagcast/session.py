@@ -50,8 +50,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a shared file system path set by the
-    deployment. Only when it is unset (local runs and tests) is a fresh
-    temporary folder created and registered.
+    deployment; an unset value is an error there. Only in local mode (runs
+    on one machine and tests) is a fresh temporary folder created when unset.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -61,6 +61,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     existing = spark.sparkContext.getCheckpointDir()
     if existing:
         return existing
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="tagcast-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
