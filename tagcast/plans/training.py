@@ -233,18 +233,27 @@ def train_forecaster_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest
 
 
+def pooled_interval(readings: DataFrame) -> float:
+    """One sampling interval for a pooled model: the median of the instances' inferred intervals."""
+    from tagcast.operators import reshape
+    value = reshape.infer_interval(readings).agg(F.median("interval_min")).first()[0]
+    return float(value) if value else LEGACY_INTERVAL_MIN
+
+
 def train_and_predict_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Older flow: sigma cleaning, fixed recipe, per-target horizons, small grid, newest-row forecast."""
+    """Older flow: sigma cleaning, the inferred interval, the fixed recipe, per-target horizons,
+    the small grid, then a forecast from each instance's newest row."""
     cleaned = legacy_cleaned(spark, data_dir)
-    horizons = {t: max(1, round(h * 60 / LEGACY_INTERVAL_MIN)) for t, h in LEGACY_HORIZON_HOURS.items()}
+    interval = pooled_interval(cleaned)
+    horizons = {t: max(1, round(h * 60 / interval)) for t, h in LEGACY_HORIZON_HOURS.items()}
     labels = {t: f"{t}_lead{stable_name(h)}h" for t, h in LEGACY_HORIZON_HOURS.items()}
     targets = list(LEGACY_HORIZON_HOURS)
-    recipe = feats.fixed_recipe(LEGACY_INTERVAL_MIN)
-    frame = models.training_frame(cleaned, LEGACY_INTERVAL_MIN, targets, HORIZON, recipe, horizons=horizons,
+    recipe = feats.fixed_recipe(interval)
+    frame = models.training_frame(cleaned, interval, targets, HORIZON, recipe, horizons=horizons,
                                   label_names=labels)
     bundle, _ = train_bundle(frame, targets, labels, "legacy", scratch_path(spark, "bundles"), "fixed",
-                             LEGACY_INTERVAL_MIN, HORIZON, grid=LEGACY_GRID)
-    return bundles.score_latest(cleaned, bundle, LEGACY_INTERVAL_MIN)
+                             interval, HORIZON, grid=LEGACY_GRID)
+    return bundles.score_latest(cleaned, bundle, interval)
 
 
 
