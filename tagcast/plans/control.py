@@ -333,3 +333,96 @@ def run_control(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
         F.max("timestamp").alias("last_ts"))
     state.write.mode("overwrite").parquet(f"{root}/state")
     return decisions
+
+
+def _control_decisions_sql() -> str:
+    def num(key: str, default: float) -> str:
+        return f"TRY_CAST(json_extract_string(j, '$.{key}') AS DOUBLE) AS {key}"
+
+    keys = {"targetSP": 50.0, "deadbandLower": 49.5, "deadbandUpper": 50.5, "safetyLower": 45.0,
+            "safetyUpper": 55.0, "mvPhysicalLower": 0.0, "mvPhysicalUpper": 100.0, "mvMaxChange": 10.0}
+    extracted = ",\n    ".join(num(k, v) for k, v in keys.items())
+    newest = ",\n  ".join(
+        f"coalesce(arg_max({k}, (updated_at, config_id)) FILTER (WHERE {k} IS NOT NULL), {v!r}) AS {k}"
+        for k, v in keys.items())
+    binding_type = ('[{"type":"VARCHAR","featureName":"VARCHAR","physicalTag":"VARCHAR",'
+                    '"tagName":"VARCHAR"}]')
+    last = "f.last_after"
+    step = ("CASE WHEN 2 * (y.sp - y.cv) < -y.m THEN -y.m WHEN 2 * (y.sp - y.cv) > y.m THEN y.m "
+            "ELSE 2 * (y.sp - y.cv) END")
+    raw = f"({last} + {step})"
+    ranged = f"(CASE WHEN {raw} < y.lo THEN y.lo WHEN {raw} > y.hi THEN y.hi ELSE {raw} END)"
+    move = (f"(CASE WHEN {ranged} < {last} - y.m THEN {last} - y.m WHEN {ranged} > {last} + y.m "
+            f"THEN {last} + y.m ELSE {ranged} END)")
+    return f"""
+WITH RECURSIVE
+v AS (SELECT instance_id, config_id, updated_at,
+        CASE WHEN json_valid(config_json) THEN config_json END AS valid_json FROM controller_configs),
+o AS (SELECT *, CASE WHEN json_type(valid_json) = 'OBJECT' THEN valid_json END AS j FROM v),
+k AS (SELECT instance_id, config_id, updated_at,
+    json_extract_string(j, '$.controllerName') AS controllerName,
+    {extracted},
+    CASE WHEN json_type(j, '$.featureBindings') = 'ARRAY' THEN json_extract(j, '$.featureBindings') END
+      AS featureBindings
+  FROM o WHERE j IS NOT NULL),
+s AS (SELECT instance_id,
+  arg_max(controllerName, (updated_at, config_id)) FILTER (WHERE controllerName IS NOT NULL) AS controllerName,
+  {newest},
+  from_json(arg_max(featureBindings, (updated_at, config_id)) FILTER (WHERE featureBindings IS NOT NULL),
+    '{binding_type}') AS bindings
+  FROM k GROUP BY instance_id),
+t AS (SELECT * FROM control_ticks WHERE timestamp IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY instance_id, timestamp ORDER BY tick_id) = 1),
+x AS (SELECT t.tick_id, t.instance_id, t.timestamp, t.tag_values AS mp,
+    coalesce(s.controllerName, 'mpc-' || t.instance_id) AS controller_name,
+    coalesce(s.targetSP, 50.0) AS sp, coalesce(s.deadbandLower, 49.5) AS dlo,
+    coalesce(s.deadbandUpper, 50.5) AS dhi, coalesce(s.safetyLower, 45.0) AS slo,
+    coalesce(s.safetyUpper, 55.0) AS shi, coalesce(s.mvPhysicalLower, 0.0) AS lo,
+    coalesce(s.mvPhysicalUpper, 100.0) AS hi, coalesce(s.mvMaxChange, 10.0) AS m,
+    list_filter(coalesce(s.bindings, []), lambda b: b.type = 'CV' AND (
+      coalesce(map_contains(t.tag_values, b.featureName), false)
+      OR coalesce(map_contains(t.tag_values, b.physicalTag), false)
+      OR coalesce(map_contains(t.tag_values, b.tagName), false))) AS cvb
+  FROM t LEFT JOIN s USING (instance_id)),
+y AS (SELECT *,
+    len(cvb) > 0 AS found,
+    CASE WHEN len(cvb) = 0 THEN sp
+         WHEN coalesce(map_contains(mp, cvb[1].featureName), false) THEN mp[cvb[1].featureName]
+         WHEN coalesce(map_contains(mp, cvb[1].physicalTag), false) THEN mp[cvb[1].physicalTag]
+         ELSE mp[cvb[1].tagName] END AS cv,
+    row_number() OVER (PARTITION BY instance_id ORDER BY timestamp, tick_id) AS rn
+  FROM x),
+f AS (
+  SELECT instance_id, 0::BIGINT AS rn, NULL::BIGINT AS tick_id, NULL::TIMESTAMPTZ AS timestamp,
+    NULL::VARCHAR AS controller_name, NULL::DOUBLE AS cv_value, NULL::DOUBLE AS mv_value,
+    NULL::DOUBLE AS predicted_cv, NULL::VARCHAR AS control_status, NULL::DOUBLE AS health_score,
+    NULL::VARCHAR AS model_used, NULL::BOOLEAN AS accepted, sp AS last_after
+  FROM y WHERE rn = 1
+  UNION ALL
+  SELECT y.instance_id, y.rn, y.tick_id, y.timestamp, y.controller_name, y.cv,
+    CASE WHEN y.cv IS NULL THEN 0.0 WHEN y.cv BETWEEN y.dlo AND y.dhi THEN {last} ELSE {move} END,
+    CASE WHEN y.cv IS NULL THEN 0.0 ELSE y.cv END,
+    CASE WHEN y.cv IS NULL THEN 'ERROR' WHEN y.cv BETWEEN y.dlo AND y.dhi THEN 'DEADBAND'
+         WHEN NOT (y.cv BETWEEN y.slo AND y.shi) THEN 'ERROR'
+         WHEN {move} >= 0.95 * y.hi OR {move} <= 1.05 * y.lo THEN 'SATURATED' ELSE 'NORMAL' END,
+    CASE WHEN y.cv IS NULL OR y.cv BETWEEN y.dlo AND y.dhi OR NOT (y.cv BETWEEN y.slo AND y.shi) THEN 1.0
+         WHEN y.shi - y.slo = 0 THEN 1.0
+         ELSE greatest(0.0, 1.0 - abs(y.cv - y.sp) / (y.shi - y.slo)) END,
+    CASE WHEN y.cv IS NULL THEN 'ERROR' WHEN y.cv BETWEEN y.dlo AND y.dhi THEN 'NONE' ELSE 'SIMPLIFIED' END,
+    y.cv IS NOT NULL AND NOT (y.cv BETWEEN y.dlo AND y.dhi) AND y.cv BETWEEN y.slo AND y.shi,
+    CASE WHEN y.cv IS NOT NULL AND NOT (y.cv BETWEEN y.dlo AND y.dhi) AND y.cv BETWEEN y.slo AND y.shi
+         THEN {move} ELSE {last} END
+  FROM f JOIN y ON y.instance_id = f.instance_id AND y.rn = f.rn + 1)
+SELECT tick_id, instance_id, timestamp, controller_name, cv_value, mv_value, predicted_cv, control_status,
+  health_score, model_used, accepted, control_status <> 'ERROR' AS success
+FROM f WHERE rn > 0
+"""
+
+
+CONTROL_DECISIONS_SQL = _control_decisions_sql()
+
+CONTROL_HISTORY_SQL = f"""
+SELECT instance_id, rank::INTEGER AS rank, timestamp, cv_value, mv_value, predicted_cv, model_used FROM (
+  SELECT *, row_number() OVER (PARTITION BY instance_id ORDER BY timestamp DESC, tick_id DESC) AS rank
+  FROM ({CONTROL_DECISIONS_SQL}) d WHERE accepted) h WHERE rank <= 1000
+"""

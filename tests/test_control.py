@@ -128,3 +128,19 @@ def test_run_control_writes_logs_once(spark, sf_dir):
     assert log.count() == log.select("instance_id", "timestamp").distinct().count() > 0
     state = spark.read.parquet(f"{out}/state").collect()
     assert all(r.accepted_count > 0 for r in state)
+
+
+def test_control_decisions_match_sql(spark, duck, sf_dir):
+    from tagcast.plans import control as plans
+    from tests.conftest import assert_frames_match
+    actual = plans.control_decisions(spark, sf_dir).toPandas()
+    expected = duck.sql(plans.CONTROL_DECISIONS_SQL).df()
+    assert_frames_match(actual, expected, ["instance_id", "timestamp"], rel=1e-9, abs_tol=1e-9)
+
+
+def test_control_history_matches_sql(spark, duck, sf_dir):
+    from tagcast.plans import control as plans
+    from tests.conftest import assert_frames_match
+    actual = plans.control_history(spark, sf_dir).toPandas()
+    expected = duck.sql(plans.CONTROL_HISTORY_SQL).df()
+    assert_frames_match(actual, expected, ["instance_id", "rank"], rel=1e-9, abs_tol=1e-9)
