@@ -31,11 +31,17 @@ SEED = 42
 FAMILIES = ["catboost", "xgboost", "lightgbm", "rf", "sequence"]
 
 # Family presets. MLlib's boosted trees have no L1/L2 leaf penalties and no
-# leaf-count cap, so those settings are carried as metadata only.
+# leaf-count cap; those settings are carried as metadata. Leaf penalties damp
+# leaves fitted on few rows, so presets that declare one require at least
+# LEAF_PENALTY_MIN_ROWS rows per leaf instead (without it, 500 trees of depth
+# 6 fit a few hundred training rows almost exactly and lose to the mean on
+# held-out rows).
+LEAF_PENALTY_MIN_ROWS = 20
 PRESETS = {
-    "catboost": {"kind": "gbt", "maxIter": 500, "maxDepth": 6, "stepSize": 0.05, "maxBins": 128, "l2": 3.0},
+    "catboost": {"kind": "gbt", "maxIter": 500, "maxDepth": 6, "stepSize": 0.05, "maxBins": 128, "l2": 3.0,
+                 "minInstancesPerNode": LEAF_PENALTY_MIN_ROWS},
     "xgboost": {"kind": "gbt", "maxIter": 400, "maxDepth": 5, "stepSize": 0.05, "subsamplingRate": 0.9,
-                "featureSubsetStrategy": "0.9", "l1": 0.1, "l2": 1.0},
+                "featureSubsetStrategy": "0.9", "l1": 0.1, "l2": 1.0, "minInstancesPerNode": LEAF_PENALTY_MIN_ROWS},
     "lightgbm": {"kind": "gbt", "maxIter": 400, "maxDepth": 5, "stepSize": 0.05, "subsamplingRate": 0.9,
                  "featureSubsetStrategy": "0.9", "minInstancesPerNode": 20, "maxLeaves": 50},
     "rf": {"kind": "rf", "numTrees": 400, "maxDepth": 12, "minInstancesPerNode": 2,
