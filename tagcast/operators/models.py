@@ -68,8 +68,7 @@ def estimator(preset: dict, label: str, features_col: str = "features", **overri
     kind = settings.get("kind", "gbt")
     params = {k: v for k, v in settings.items() if k not in _META}
     cls = GBTRegressor if kind == "gbt" else RandomForestRegressor
-    extra = {"cacheNodeIds": True} if kind == "gbt" else {}
-    return cls(featuresCol=features_col, labelCol=label, seed=SEED, **extra, **params)
+    return cls(featuresCol=features_col, labelCol=label, seed=SEED, **params)
 
 
 def label_name(target: str, steps: int) -> str:
