@@ -80,7 +80,7 @@ def carry_neighbours(df: DataFrame, columns: Sequence[str], keys: Sequence[str]
     non-null value at or before the row; ``_next_v__c`` / ``_next_p__c`` the
     first at or after it. Null when there is none.
     """
-    local, _ = _local(df, keys, time_col, chunk_seconds)
+    base, _ = _local(df, keys, time_col, chunk_seconds)
     part = ", ".join([q(k) for k in keys] + [CHUNK])
     asc = (f"OVER (PARTITION BY {part} ORDER BY {q(time_col)} ASC "
            f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")
@@ -91,12 +91,13 @@ def carry_neighbours(df: DataFrame, columns: Sequence[str], keys: Sequence[str]
     for c in columns:
         local_exprs += [f"last({marks[c]}, true) {asc} AS {q('_lp__' + c)}",
                         f"last({marks[c]}, true) {desc} AS {q('_ln__' + c)}"]
-    local = local.selectExpr(*local_exprs)
+    local = base.selectExpr(*local_exprs)
 
+    # The chunk summary reads the row-numbered rows, not the windowed ones.
     aggs = [F.expr("count(1) AS _cn")]
     for c in columns:
         aggs += [F.expr(f"max({marks[c]}) AS {q('_cl__' + c)}"), F.expr(f"min({marks[c]}) AS {q('_cf__' + c)}")]
-    summary = _offsets(local.groupBy(*keys, CHUNK).agg(*aggs), keys)
+    summary = _offsets(base.groupBy(*keys, CHUNK).agg(*aggs), keys)
     kpart = ", ".join(q(k) for k in keys)
     before = f"OVER (PARTITION BY {kpart} ORDER BY {CHUNK} ASC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     after = f"OVER (PARTITION BY {kpart} ORDER BY {CHUNK} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
