@@ -132,11 +132,37 @@ def _score_mllib(rows: DataFrame, t: TargetModel, keys: Sequence[str], time_col:
         *keys, "target", time_col, "prediction")
 
 
+def _tail_rows(recipe: Sequence[feats.Feature], interval: float | DataFrame) -> int | None:
+    """Rows of history the newest row's features read, or None when the whole series is needed."""
+    if any(f.kind == "ewma" for f in recipe):
+        return None
+    if isinstance(interval, DataFrame):
+        smallest = interval.agg(F.min("interval_min")).first()[0]
+        if smallest is None or smallest <= 0:
+            return None
+    else:
+        smallest = float(interval)
+    steps = [f.steps if f.steps is not None else feats.hours_to_steps(f.hours, float(smallest))
+             for f in recipe if f.kind in ("lag", "diff", "mean", "sum")]
+    return max([0, *steps]) + 1
+
+
 def score_latest(cleaned: DataFrame, bundle: ForecastBundle, interval: float | DataFrame,
                  keys: Sequence[str] = ("instance_id",), time_col: str = "timestamp") -> DataFrame:
-    """Rebuild the bundle's features and score each series' newest row."""
+    """Rebuild the bundle's features and score each series' newest row.
+
+    Unless a feature needs the whole series (EWMA), only each series' last
+    look-back rows are featured: scoring cost does not grow with history.
+    """
+    from tagcast.operators import series
+
     needed = bundle.needed_features()
     recipe = bundle.recipe_features(needed)
+    tail = _tail_rows(recipe, interval)
+    if tail is not None:
+        positioned = series.with_positions(cleaned, keys, time_col)
+        cleaned = positioned.where(F.col(series.POS) >= F.col(series.COUNT) - tail).drop(
+            series.POS, series.COUNT)
     featured = feats.build_features(cleaned, recipe, interval, keys, time_col)
     keep = [c for c in needed if c in featured.columns]
     order = F.col(time_col)
