@@ -248,7 +248,9 @@ def train_and_predict_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     horizons = {t: max(1, round(h * 60 / interval)) for t, h in LEGACY_HORIZON_HOURS.items()}
     labels = {t: f"{t}_lead{stable_name(h)}h" for t, h in LEGACY_HORIZON_HOURS.items()}
     targets = list(LEGACY_HORIZON_HOURS)
-    recipe = feats.fixed_recipe(interval)
+    # Means and sums spanning zero rows at this interval have no value: leave them out.
+    recipe = [f for f in feats.fixed_recipe(interval)
+              if not (f.kind in ("mean", "sum") and feats.hours_to_steps(f.hours, interval) == 0)]
     frame = models.training_frame(cleaned, interval, targets, HORIZON, recipe, horizons=horizons,
                                   label_names=labels)
     bundle, _ = train_bundle(frame, targets, labels, "legacy", scratch_path(spark, "bundles"), "fixed",
