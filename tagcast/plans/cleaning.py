@@ -202,14 +202,14 @@ FROM d JOIN s USING (instance_id)
 
 RESAMPLE_SENSOR_RECORDS_SQL = f"""
 WITH r AS (SELECT * FROM ({PARSED_SENSOR_RECORDS_SQL}) WHERE ts IS NOT NULL),
-b AS (SELECT instance_id, date_trunc('day', min(ts)) AS origin, min(ts) AS first_ts, max(ts) AS last_ts
+b AS (SELECT instance_id, timezone('UTC', date_trunc('day', timezone('UTC', min(ts)))) AS origin, min(ts) AS first_ts, max(ts) AS last_ts
       FROM r GROUP BY instance_id),
-rb AS (SELECT r.*, b.origin, floor(epoch_us(ts - b.origin) / 420000000)::BIGINT AS bucket
+rb AS (SELECT r.*, b.origin, floor((epoch_us(ts) - epoch_us(b.origin)) / 420000000)::BIGINT AS bucket
        FROM r JOIN b USING (instance_id)),
 agg AS (SELECT instance_id, bucket, {", ".join(f"avg({c}::DOUBLE) AS {c}" for c in SENSOR_MEASUREMENTS)}
         FROM rb GROUP BY instance_id, bucket),
-spine AS (SELECT instance_id, origin, unnest(range(floor(epoch_us(first_ts - origin) / 420000000)::BIGINT,
-                floor(epoch_us(last_ts - origin) / 420000000)::BIGINT + 1)) AS bucket FROM b)
+spine AS (SELECT instance_id, origin, unnest(range(floor((epoch_us(first_ts) - epoch_us(origin)) / 420000000)::BIGINT,
+                floor((epoch_us(last_ts) - epoch_us(origin)) / 420000000)::BIGINT + 1)) AS bucket FROM b)
 SELECT spine.instance_id, spine.origin + to_microseconds(spine.bucket * 420000000) AS timestamp,
   {", ".join(f"agg.{c}" for c in SENSOR_MEASUREMENTS)}
 FROM spine LEFT JOIN agg USING (instance_id, bucket)
@@ -217,8 +217,8 @@ FROM spine LEFT JOIN agg USING (instance_id, bucket)
 
 INFER_SAMPLING_INTERVAL_SQL = f"""
 WITH d AS ({DEDUPE_READINGS_SQL}),
-g AS (SELECT instance_id, epoch_us(timestamp - lag(timestamp) OVER (PARTITION BY instance_id
-      ORDER BY timestamp)) / 1e6 AS gap FROM d)
+g AS (SELECT instance_id, (epoch_us(timestamp) - epoch_us(lag(timestamp) OVER (PARTITION BY instance_id
+      ORDER BY timestamp))) / 1e6 AS gap FROM d)
 SELECT instance_id, count(*) AS n_rows, quantile_cont(gap, 0.5) / 60.0 AS interval_min
 FROM g GROUP BY instance_id
 """

@@ -127,13 +127,13 @@ WITH r AS (
     CASE WHEN isnan(outflow_nh3) THEN NULL ELSE outflow_nh3 END AS outflow_nh3
   FROM sensor_records),
 k AS (SELECT * FROM r WHERE ts BETWEEN TIMESTAMPTZ '2024-03-03 00:00:00+00' AND TIMESTAMPTZ '2024-03-10 00:00:00+00'),
-b AS (SELECT instance_id, date_trunc('day', min(ts)) AS origin, min(ts) AS first_ts, max(ts) AS last_ts
+b AS (SELECT instance_id, timezone('UTC', date_trunc('day', timezone('UTC', min(ts)))) AS origin, min(ts) AS first_ts, max(ts) AS last_ts
       FROM k GROUP BY instance_id),
-agg AS (SELECT k.instance_id, floor(epoch_us(k.ts - b.origin) / 900000000)::BIGINT AS bucket,
+agg AS (SELECT k.instance_id, floor((epoch_us(k.ts) - epoch_us(b.origin)) / 900000000)::BIGINT AS bucket,
           avg(outflow_cod) AS outflow_cod, avg(inflow_cod) AS inflow_cod, avg(outflow_nh3) AS outflow_nh3
         FROM k JOIN b USING (instance_id) GROUP BY k.instance_id, bucket),
-spine AS (SELECT instance_id, origin, unnest(range(floor(epoch_us(first_ts - origin) / 900000000)::BIGINT,
-                floor(epoch_us(last_ts - origin) / 900000000)::BIGINT + 1)) AS bucket FROM b)
+spine AS (SELECT instance_id, origin, unnest(range(floor((epoch_us(first_ts) - epoch_us(origin)) / 900000000)::BIGINT,
+                floor((epoch_us(last_ts) - epoch_us(origin)) / 900000000)::BIGINT + 1)) AS bucket FROM b)
 SELECT spine.instance_id, spine.origin + to_microseconds(spine.bucket * 900000000) AS timestamp,
   agg.outflow_cod, agg.inflow_cod, agg.outflow_nh3
 FROM spine LEFT JOIN agg USING (instance_id, bucket)
