@@ -50,3 +50,39 @@ def test_fill_gaps_matches_rule(spark, a, b):
         assert len(filled) == len(expected)
         for f, e in zip(filled, expected):
             assert (f is None and e is None) or abs(f - e) <= 1e-9 * (1 + abs(e))
+
+
+cvs = st.lists(st.one_of(st.none(), st.floats(0, 120, allow_nan=False)), min_size=1, max_size=40)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(cv=cvs, sp=st.floats(-50, 200, allow_nan=False), lo=st.floats(0, 60, allow_nan=False),
+       width=st.floats(1, 80, allow_nan=False), step=st.floats(0.5, 30, allow_nan=False),
+       block=st.integers(1, 6))
+def test_block_fold_matches_sequential(spark, cv, sp, lo, width, step, block):
+    import json
+
+    from pyspark.sql import functions as F
+
+    from tagcast.operators import configs as cfg
+    from tagcast.operators import control
+
+    # Made-up controller settings and ticks for the test.
+    body = {"targetSP": sp, "deadbandLower": sp - 1, "deadbandUpper": sp + 1, "safetyLower": sp - 40,
+            "safetyUpper": sp + 40, "mvPhysicalLower": lo, "mvPhysicalUpper": lo + width, "mvMaxChange": step,
+            "featureBindings": [{"type": "CV", "featureName": "cv"}]}
+    configs = spark.createDataFrame([(1, "p", None, json.dumps(body), BASE, BASE, True)],
+                                    "config_id bigint, instance_id string, controller_name string, "
+                                    "config_json string, created_at timestamp, updated_at timestamp, "
+                                    "is_active boolean")
+    ticks = spark.createDataFrame(
+        [(i, "p", BASE + dt.timedelta(minutes=20 * i), {"cv": v}, BASE) for i, v in enumerate(cv)],
+        "tick_id bigint, instance_id string, timestamp timestamp, tag_values map<string,double>, "
+        "received_at timestamp")
+    decidable = control.decision_ticks(ticks, cfg.resolve_configs(configs))
+    sequential = control.fold_decisions(decidable.withColumn("model_role", F.lit(None).cast("string")))
+    blocked = control.fold_proportional_blocks(decidable, block_rows=block)
+
+    def rows(df):
+        return sorted((r.tick_id, r.control_status, r.accepted, round(r.mv_value, 9)) for r in df.collect())
+    assert rows(blocked) == rows(sequential)
