@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagcast.operators import clean, features, records, reshape, sequences
 from tagcast.plans.cleaning import clean_sensor_series, dedupe_readings
