@@ -5,6 +5,8 @@ forecaster trainers and the older one-call train-and-predict flow.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,11 +59,17 @@ def robust_scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaled.select("instance_id", "timestamp", "split", *cols, *labels)
 
 
+def _per_target(fn) -> list:
+    """Run one independent fit per target concurrently (Spark schedules the jobs side by side)."""
+    with ThreadPoolExecutor(max_workers=len(TARGETS)) as pool:
+        return list(pool.map(fn, TARGETS))
+
+
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per target, input importances from a boosted ensemble; selected at or above the mean."""
     labels = labels_for()
     scaled, cols, _ = scaled_frame(training_frame(spark, data_dir), labels)
-    parts = [models.feature_importances(scaled, cols, t, models.label_name(t, HORIZON)) for t in TARGETS]
+    parts = _per_target(lambda t: models.feature_importances(scaled, cols, t, models.label_name(t, HORIZON)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -71,7 +79,7 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fit_family(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     labels = labels_for()
     scaled, cols, _ = scaled_frame(training_frame(spark, data_dir), labels)
-    parts = [models.fit_and_score(scaled, cols, t, models.label_name(t, HORIZON), family)[1] for t in TARGETS]
+    parts = _per_target(lambda t: models.fit_and_score(scaled, cols, t, models.label_name(t, HORIZON), family)[1])
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
