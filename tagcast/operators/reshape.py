@@ -17,6 +17,7 @@ from tagcast.functions.columns import nan_to_null
 from tagcast.operators import series
 
 ONLINE = "ONLINE"
+SPINE_CHUNK = 10_000
 
 
 def parse_tag_list(tags: str | Sequence[str] | None, target: str | None = None) -> list[str]:
@@ -66,10 +67,16 @@ def resample(df: DataFrame, columns: Sequence[str], interval_s: float,
             .select(*keys, "_origin", bucket_of(F.col(time_col)).alias("_bucket"),
                     *[F.col(c).cast("double").alias(c) for c in columns]))
     if keep_empty:
-        spine = bounds.select(
-            *keys, "_origin",
-            F.explode(F.sequence(bucket_of(F.col("_first")), bucket_of(F.col("_last")))).alias("_bucket"),
-            *[F.lit(None).cast("double").alias(c) for c in columns])
+        # Empty buckets come from a spine generated in chunks of SPINE_CHUNK
+        # buckets, so no single array holds a whole long series' buckets.
+        first, last = bucket_of(F.col("_first")), bucket_of(F.col("_last"))
+        chunks = bounds.select(*keys, "_origin", first.alias("_b0"), last.alias("_b1"),
+                               F.explode(F.sequence(F.floor(first / SPINE_CHUNK).cast("long"),
+                                                    F.floor(last / SPINE_CHUNK).cast("long"))).alias("_c"))
+        lo = F.greatest(F.col("_b0"), F.col("_c") * SPINE_CHUNK)
+        hi = F.least(F.col("_b1"), F.col("_c") * SPINE_CHUNK + SPINE_CHUNK - 1)
+        spine = chunks.select(*keys, "_origin", F.explode(F.sequence(lo, hi)).alias("_bucket"),
+                              *[F.lit(None).cast("double").alias(c) for c in columns])
         data = data.unionByName(spine)
     out = (data.groupBy(*keys, "_origin", "_bucket")
            .agg(*[F.avg(c).alias(c) for c in columns]))

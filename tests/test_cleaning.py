@@ -99,3 +99,14 @@ def test_split_counts(spark):
     got = {(r.fold, r.role): r.n for r in per}
     assert got == {(0, "train"): 4, (0, "test"): 2, (1, "train"): 6, (1, "test"): 2,
                    (2, "train"): 8, (2, "test"): 2}
+
+
+def test_resample_spine_in_chunks(spark, monkeypatch):
+    monkeypatch.setattr(reshape, "SPINE_CHUNK", 3)
+    rows = [("a", dt.datetime(2024, 1, 2, 0, 1), 1.0), ("a", dt.datetime(2024, 1, 2, 1, 40), 2.0),
+            ("b", dt.datetime(2024, 1, 3, 5, 0), 3.0)]
+    df = spark.createDataFrame(rows, "instance_id string, timestamp timestamp, x double")
+    got = reshape.resample(df, ["x"], 420).orderBy("instance_id", "timestamp").collect()
+    a = [r for r in got if r.instance_id == "a"]
+    assert len(a) == 15 and a[0].x == 1.0 and a[-1].x == 2.0 and all(r.x is None for r in a[1:-1])
+    assert [(r.timestamp, r.x) for r in got if r.instance_id == "b"] == [(dt.datetime(2024, 1, 3, 4, 54), 3.0)]
