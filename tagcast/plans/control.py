@@ -154,7 +154,7 @@ def control_decisions_with_model(spark: SparkSession, data_dir: str) -> DataFram
     model = LinearResponseTrajectory()
     searching = decidable.where(F.col("model_role").isNotNull())
     scored = model.transform(control.candidate_moves(searching))
-    return control.fold_decisions(decidable, control.collect_candidates(scored))
+    return control.fold_streamed(decidable, control.collect_candidates(scored))
 
 
 def candidate_moves(spark: SparkSession, data_dir: str) -> DataFrame:

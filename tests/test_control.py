@@ -144,3 +144,24 @@ def test_control_history_matches_sql(spark, duck, sf_dir):
     actual = plans.control_history(spark, sf_dir).toPandas()
     expected = duck.sql(plans.CONTROL_HISTORY_SQL).df()
     assert_frames_match(actual, expected, ["instance_id", "rank"], rel=1e-9, abs_tol=1e-9)
+
+
+def test_streamed_fold_equals_grouped_fold(spark, sf_dir):
+    from tagcast.operators.column_models import LinearResponseTrajectory
+    from tagcast.plans import control as plans
+    from tagcast.sources.tables import read_table
+    resolved = plans.resolved_configs(spark, sf_dir)
+    decidable = plans._with_model_role(control.decision_ticks(read_table(spark, sf_dir, "control_ticks"), resolved),
+                                       read_table(spark, sf_dir, "model_catalog"))
+    searching = decidable.where("model_role IS NOT NULL")
+    candidates = control.collect_candidates(LinearResponseTrajectory().transform(control.candidate_moves(searching)))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        streamed = control.fold_streamed(decidable, candidates).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    grouped = control.fold_decisions(decidable, candidates).collect()
+
+    def rows(items):
+        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in items)
+    assert rows(streamed) == rows(grouped)
