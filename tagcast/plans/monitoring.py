@@ -229,3 +229,46 @@ SELECT model_name, version,
   avg(coalesce(rmse, 0)) AS rmse, avg(coalesce(mae, 0)) AS mae, avg(coalesce(r2, 0)) AS r2
 FROM rows GROUP BY model_name, version
 """
+
+SHADOW_PROMOTIONS_SQL = """
+WITH v AS (SELECT instance_id, config_id, updated_at,
+             CASE WHEN json_valid(config_json) THEN config_json END AS valid_json FROM controller_configs),
+o AS (SELECT *, CASE WHEN json_type(valid_json) = 'OBJECT' THEN valid_json END AS j FROM v),
+k AS (SELECT instance_id, config_id, updated_at,
+        CASE WHEN json_type(j, '$.autoSwitchConfig') = 'OBJECT' THEN json_extract(j, '$.autoSwitchConfig') END AS sw
+      FROM o WHERE j IS NOT NULL),
+s AS (SELECT instance_id, arg_max(sw, (updated_at, config_id)) FILTER (WHERE sw IS NOT NULL) AS sw
+      FROM k GROUP BY instance_id),
+c AS (SELECT instance_id,
+        trunc(TRY_CAST(json_extract_string(sw, '$.observationPeriod') AS DOUBLE))::BIGINT AS period_s,
+        trunc(TRY_CAST(json_extract_string(sw, '$.minValidSamples') AS DOUBLE))::INTEGER AS min_n,
+        TRY_CAST(json_extract_string(sw, '$.rmseImprovementThreshold') AS DOUBLE) AS min_gain,
+        trunc(TRY_CAST(json_extract_string(sw, '$.consecutiveSatisfyCount') AS DOUBLE))::INTEGER AS need
+      FROM s WHERE sw IS NOT NULL),
+r AS (SELECT l.instance_id, l.model_type, l.rmse, c.*,
+        floor(epoch_us(l.timestamp) / (c.period_s * 1000000))::BIGINT AS period
+      FROM performance_log l JOIN c USING (instance_id)
+      WHERE c.period_s > 0 AND l.model_type IN ('FORMAL', 'SHADOW') AND l.rmse IS NOT NULL),
+p AS (SELECT instance_id, period, any_value(period_s) AS period_s, any_value(min_n) AS min_n,
+        any_value(min_gain) AS min_gain, any_value(need) AS need,
+        count(*) FILTER (WHERE model_type = 'FORMAL') AS formal_n,
+        count(*) FILTER (WHERE model_type = 'SHADOW') AS shadow_n,
+        avg(rmse) FILTER (WHERE model_type = 'FORMAL') AS formal_rmse,
+        avg(rmse) FILTER (WHERE model_type = 'SHADOW') AS shadow_rmse
+      FROM r GROUP BY instance_id, period),
+g AS (SELECT *, CASE WHEN formal_rmse > 0 THEN (formal_rmse - shadow_rmse) / formal_rmse END AS gain FROM p),
+q AS (SELECT *, coalesce(formal_n >= min_n AND shadow_n >= min_n AND gain >= min_gain, false) AS satisfied FROM g),
+b AS (SELECT *, CASE WHEN NOT satisfied
+            OR lag(period) OVER w IS NULL OR period - lag(period) OVER w <> 1
+            OR NOT lag(satisfied) OVER w THEN 1 ELSE 0 END AS brk
+      FROM q WINDOW w AS (PARTITION BY instance_id ORDER BY period)),
+e AS (SELECT *, sum(brk) OVER (PARTITION BY instance_id ORDER BY period
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS seg FROM b)
+SELECT instance_id, to_timestamp(period * period_s) AS period_start, formal_n::BIGINT AS formal_n,
+  shadow_n::BIGINT AS shadow_n, formal_rmse, shadow_rmse, gain, satisfied,
+  (CASE WHEN satisfied THEN row_number() OVER (PARTITION BY instance_id, seg ORDER BY period) ELSE 0 END)::INTEGER
+    AS run_length,
+  (CASE WHEN satisfied THEN row_number() OVER (PARTITION BY instance_id, seg ORDER BY period) ELSE 0 END) >= need
+    AS promote
+FROM e
+"""

@@ -72,3 +72,10 @@ def test_retrain_alert_runs(spark):
     got = monitor.retrain_alerts(log, cfg.resolve_configs(configs)).orderBy("run_start").collect()
     assert [(r.run_length, r.alert_at) for r in got] == [(4, base + dt.timedelta(minutes=100)),
                                                         (3, base + dt.timedelta(minutes=500))]
+
+
+def test_shadow_promotions_match_sql(spark, duck, sf_dir):
+    actual = monitoring.shadow_promotions(spark, sf_dir).toPandas()
+    expected = duck.sql(monitoring.SHADOW_PROMOTIONS_SQL).df()
+    assert len(actual) > 0
+    assert_frames_match(actual, expected, ["instance_id", "period_start"], rel=1e-9, abs_tol=1e-9)
