@@ -79,3 +79,32 @@ def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest forecast per instance and target from the prediction results."""
     requests = read_table(spark, data_dir, "predict_requests")
     return newest_per_instance(predict_requests(requests, linear_outflow_bundle()), requests)
+
+
+def _predict_latest_sql() -> str:
+    from tagcast.plans.cleaning import CLEAN_SENSOR_SERIES_SQL, INFER_SAMPLING_INTERVAL_SQL
+    return f"""
+WITH c AS ({CLEAN_SENSOR_SERIES_SQL}),
+iv AS ({INFER_SAMPLING_INTERVAL_SQL}),
+p AS (SELECT c.instance_id, c.timestamp, c.inflow_cod, c.inflow_nh3,
+        row_number() OVER (PARTITION BY c.instance_id ORDER BY c.timestamp) - 1 AS pos,
+        count(*) OVER (PARTITION BY c.instance_id) AS n,
+        round_even(240.0 / iv.interval_min, 0)::BIGINT AS s4,
+        round_even(480.0 / iv.interval_min, 0)::BIGINT AS s8
+      FROM c JOIN iv USING (instance_id)),
+last AS (SELECT * FROM p WHERE pos = n - 1),
+lag4 AS (SELECT l.instance_id, q.inflow_cod AS lag_cod FROM last l JOIN p q
+           ON q.instance_id = l.instance_id AND q.pos = l.pos - l.s4),
+mean8 AS (SELECT l.instance_id,
+            CASE WHEN l.s8 > 0 AND count(q.inflow_nh3) = l.s8 THEN avg(q.inflow_nh3) END AS mean_nh3
+          FROM last l LEFT JOIN p q ON q.instance_id = l.instance_id AND q.pos >= l.pos - l.s8 AND q.pos < l.pos
+          GROUP BY l.instance_id, l.s8)
+SELECT l.instance_id, 'outflow_cod' AS target, l.timestamp, 8.0 + 0.11 * g.lag_cod AS prediction
+FROM last l LEFT JOIN lag4 g USING (instance_id)
+UNION ALL
+SELECT l.instance_id, 'outflow_nh3' AS target, l.timestamp, 0.5 + 0.05 * m.mean_nh3 AS prediction
+FROM last l LEFT JOIN mean8 m USING (instance_id)
+"""
+
+
+PREDICT_LATEST_SQL = _predict_latest_sql()

@@ -39,3 +39,10 @@ def test_query_data_routes_and_fails(spark, sf_dir):
     hist = history.query_history(spark, sf_dir)
     assert hist.columns == ["instance_id", "timestamp", "outflow_cod", "inflow_cod", "outflow_nh3"]
     assert hist.count() > 0
+
+
+def test_predict_latest_matches_sql(spark, duck, sf_dir):
+    from tagcast.plans import forecasting
+    actual = forecasting.predict_latest(spark, sf_dir).toPandas()
+    expected = duck.sql(forecasting.PREDICT_LATEST_SQL).df()
+    assert_frames_match(actual, expected, ["instance_id", "target"], rel=1e-9, abs_tol=1e-9)
