@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagcast.llm.byte_bpe import encode_documents
+from tagcast.llm.leaks import find_leaks
 from tagcast.llm.quality import fit_quality, quality_score
 from tagcast.llm.secret_scan import secret_spans
+from tagcast.llm.top_matches import scaled_vector, top_matches
 
 # A document counts as good from this score on.
 GOOD_QUALITY = 0.3
@@ -61,3 +63,17 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return found.select("doc_id", counted("assign"), counted("access"), counted("hex"), F.sha2(listed(basic).cast("binary"), 256).alias("base_sha256"),
                         listed(F.col("found")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches, by inner product in 1/256 steps, of every fiftieth vector."""
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", scaled_vector(F.col("embedding"), 256).alias("vector"))
+    return top_matches(vectors, F.col("vec_id") % 50 == 0, 5)
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats benchmark items, and which."""
+    found = find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), columns=["doc_id"])
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
