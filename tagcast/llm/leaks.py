@@ -1,9 +1,10 @@
 """Benchmark leaks: where documents repeat windows of words from benchmark items.
 
-The word lists of all documents are stored once as a positional index. For
-every benchmark window, the term that is rarest in the documents anchors the
-search: only places of anchor terms are looked at, and the words around each
-are compared with the item's. Everything runs as DataFrame expressions.
+The words of all documents are stored once as a positional index, in blocks
+that overlap by a window, so that no row is long. For every benchmark window,
+the term that is rarest in the documents anchors the search: only places of
+anchor terms are looked at, and the words around each are compared with the
+item's. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tagcast.session import stage_table
 
 WINDOW_WORDS = 10
+BLOCK_WORDS = 512
 
 # Tables of benchmark terms up to this many rows are broadcast; larger ones are shuffled.
 BROADCAST_ROWS = 500_000
@@ -27,6 +29,30 @@ def plain_words(text: Column) -> Column:
     return F.coalesce(F.array_remove(parts, ""), F.array().cast("array<string>"))
 
 
+def _word_index(documents: DataFrame, text: str, columns: list[str], window: int) -> DataFrame:
+    """Blocks of each document's words, with up to a window of context on both sides.
+
+    ``offset`` is the place in the document of a block's first word and
+    ``own`` the place in the block from which its own words begin. The first
+    block of a document carries ``document`` and ``n_words``.
+    """
+    words = documents.select(F.struct(*columns).alias("document"), plain_words(F.col(text)).alias("words"),
+                             F.monotonically_increasing_id().alias("row"))
+    starts = F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(BLOCK_WORDS)))
+    own = F.least("start", F.lit(window - 1))
+    return (words.select("row", "document", "words", starts.alias("start"))
+            .select("row", F.when(F.col("start") == 0, F.col("document")).alias("document"),
+                    F.when(F.col("start") == 0, F.size("words").cast("long")).alias("n_words"),
+                    (F.col("start") - own).alias("offset"), own.alias("own"),
+                    F.slice("words", F.col("start") - own + 1, own + (BLOCK_WORDS + window - 1)).alias("words")))
+
+
+def _places(index: DataFrame, *columns: str) -> DataFrame:
+    """One row for each word of the documents: its ``term``, and its ``place`` in the block."""
+    return (index.select("own", *columns, F.posexplode("words").alias("place", "term"))
+            .where((F.col("place") >= F.col("own")) & (F.col("place") < F.col("own") + BLOCK_WORDS)))
+
+
 def _bounded(terms: DataFrame) -> DataFrame:
     return F.broadcast(terms) if terms.count() <= BROADCAST_ROWS else terms
 
@@ -35,7 +61,7 @@ def _anchors(items: DataFrame, index: DataFrame, window: int) -> DataFrame:
     """One row per anchor: its term, item and place, and the item's words within a window of it."""
     places = items.select("item", "words", F.posexplode("words").alias("place", "term"))
     terms = stage_table(places.select("term").distinct(), "benchmark-terms")
-    uses = (index.select(F.explode("words").alias("term")).join(_bounded(terms), "term")
+    uses = (_places(index).select("term").join(_bounded(terms), "term")
             .groupBy("term").agg(F.count("*").alias("uses")))
     counted = (places.join(uses, "term", "left").groupBy("item")
                .agg(F.sort_array(F.collect_list(F.struct("place", F.coalesce("uses", F.lit(0)).alias("uses")))).alias("uses"),
@@ -66,18 +92,17 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_
     """
     kept = documents.drop("n_words", "n_hit", "items")
     names = columns or kept.columns
-    index = stage_table(kept.select(F.struct(*names).alias("document"), plain_words(F.col(text)).alias("words"),
-                                    F.monotonically_increasing_id().alias("row")), "word-index")
+    index = stage_table(_word_index(kept, text, names, window), "word-index")
     items = stage_table(benchmark.where("item_id is not null").select(F.col("item_id").cast("string").alias("item_id"),
                                                                      plain_words(F.col("text")).alias("words"))
                         .where(F.size("words") > 0).distinct()
                         .select(F.struct("item_id", F.xxhash64("words").alias("text")).alias("item"), "words"), "benchmark-items")
     anchors = _anchors(items, index, window)
-    # Where the item's words around the anchor would begin in the document, counted from 0; part may lie outside.
+    # Where the item's words around the anchor would begin in the block, counted from 0; part may lie outside.
     first = F.col("place") - F.col("before")
     cut = F.greatest(F.lit(0), -first)
-    compared = (index.select("row", "words", F.posexplode("words").alias("place", "term")).join(_bounded(anchors), "term")
-                .select("row", "item", "length", (F.col("before") - cut).alias("before"), (first + cut).alias("first"),
+    compared = (_places(index, "row", "offset", "words").join(_bounded(anchors), "term")
+                .select("row", "item", "length", (F.col("before") - cut).alias("before"), (F.col("offset") + first + cut).alias("first"),
                         F.slice("words", first + cut + 1, F.size("around") - cut).alias("there"),
                         F.slice("around", cut + 1, F.size("around")).alias("around")))
     same = F.array_join(F.zip_with("there", "around", lambda a, b: F.when(a.eqNullSafe(b), "1").otherwise("0")), "")
@@ -94,6 +119,6 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_
                                    F.greatest(seen["end"], run["end"]).alias("end")))
     hits = (runs.groupBy("row").agg(F.collect_set("run").alias("runs"), F.sort_array(F.collect_set("item_id")).alias("items"))
             .select("row", covered["words"].cast("long").alias("n_hit"), "items"))
-    return (index.select("row", "document", F.size("words").cast("long").alias("n_words")).join(hits, "row", "left")
+    return (index.where("document is not null").select("row", "document", "n_words").join(hits, "row", "left")
             .select("document.*", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))

@@ -3,6 +3,7 @@
 import random
 import re
 
+from tagcast.llm import leaks
 from tagcast.llm.leaks import find_leaks
 
 
@@ -23,7 +24,8 @@ def plain(text, items, window):
     return len(own), len(hit), sorted(found)
 
 
-def test_equals_brute_force(spark):
+def test_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(leaks, "BLOCK_WORDS", 7)
     draw = random.Random(5)
     vocabulary = ["the", "of", "A", "mill", "É", "é", "x1", "river", "stone", "bird"]
     text = lambda n: " ".join(draw.choice(vocabulary) + draw.choice(["", ",", "!"]) for _ in range(n))
