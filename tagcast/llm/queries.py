@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagcast.llm.byte_bpe import encode_documents
+from tagcast.llm.chat import count_turns, fold_events, formatted_text, learned_text, read_turns, render
 from tagcast.llm.leaks import find_leaks
 from tagcast.llm.quality import fit_quality, quality_score
 from tagcast.llm.secret_scan import secret_spans
 from tagcast.llm.top_matches import scaled_vector, top_matches
+from tagcast.llm.toxicity import fit_toxicity, toxicity_score
 
 # A document counts as good from this score on.
 GOOD_QUALITY = 0.3
@@ -77,3 +79,23 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def format_conversations(conversations: DataFrame) -> DataFrame:
+    """Format whole conversations, and read turns and loss mask back from the result. Every row is a message."""
+    events = conversations.select(F.col("conv_id").alias("conversation"), F.monotonically_increasing_id().alias("message"),
+                                  F.col("turn").alias("seq"), F.lit("message").alias("kind"), "role", "text")
+    shown = render(fold_events(events)).withColumn("formatted", formatted_text(F.col("segments")))
+    learned = learned_text(F.col("segments"))
+    return shown.select(F.col("conversation").alias("conv_id"), count_turns(F.col("formatted")).alias("n_turns"),
+                        F.sha2(read_turns(F.col("formatted")).cast("binary"), 256).alias("turns_sha256"),
+                        F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned.cast("binary"), 256).alias("loss_sha256"),
+                        F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels."""
+    documents = table(spark, data_dir, "documents")
+    model = fit_toxicity(documents, table(spark, data_dir, "labels").where(fold("doc_id", 5) != 0))
+    return (documents.select("doc_id", in_fold("doc_id", 5, 0).alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
