@@ -101,18 +101,23 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_
     # Where the item's words around the anchor would begin in the block, counted from 0; part may lie outside.
     first = F.col("place") - F.col("before")
     cut = F.greatest(F.lit(0), -first)
+    # Most anchors stand among other words; a look at both neighbours leaves few places to compare.
+    neighbour = [F.get("words", F.col("place") + step).eqNullSafe(F.get("around", F.col("before") + step)) for step in (-1, 1)]
     compared = (_places(index, "row", "offset", "words").join(_bounded(anchors), "term")
+                .where((F.col("length") == 1) | neighbour[0] | neighbour[1])
                 .select("row", "item", "length", (F.col("before") - cut).alias("before"), (F.col("offset") + first + cut).alias("first"),
                         F.slice("words", first + cut + 1, F.size("around") - cut).alias("there"),
                         F.slice("around", cut + 1, F.size("around")).alias("around")))
     same = F.array_join(F.zip_with("there", "around", lambda a, b: F.when(a.eqNullSafe(b), "1").otherwise("0")), "")
+    # Places without a window become nulls, which the lists below leave out. A filter would be
+    # moved into the join, where these expressions keep Spark from compiling the loop over words.
+    occurs = F.col("left") + F.col("right") >= F.col("length")
     runs = (compared.withColumn("same", same)
             .withColumn("left", F.length(F.regexp_extract(F.expr("left(same, before)"), "1*$", 0)))
             .withColumn("right", F.length(F.regexp_extract(F.expr("substring(same, before + 1)"), "^1*", 0)))
-            .where("left + right >= length")
-            .select("row", F.col("item.item_id").alias("item_id"),
-                    F.struct((F.col("first") + F.col("before") - F.col("left")).alias("start"),
-                             (F.col("first") + F.col("before") + F.col("right")).alias("end")).alias("run")))
+            .select("row", F.when(occurs, F.col("item.item_id")).alias("item_id"),
+                    F.when(occurs, F.struct((F.col("first") + F.col("before") - F.col("left")).alias("start"),
+                                            (F.col("first") + F.col("before") + F.col("right")).alias("end"))).alias("run")))
     covered = F.aggregate(
         F.sort_array("runs"), F.struct(F.lit(0).alias("words"), F.lit(0).alias("end")),
         lambda seen, run: F.struct((seen["words"] + F.greatest(F.lit(0), run["end"] - F.greatest(run["start"], seen["end"]))).alias("words"),
