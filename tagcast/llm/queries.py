@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tagcast.llm.byte_bpe import encode_documents
 from tagcast.llm.chat import count_turns, fold_events, formatted_text, learned_text, read_turns, render
 from tagcast.llm.leaks import find_leaks
+from tagcast.llm.main_text import fit_page_weights, main_text_column
 from tagcast.llm.quality import fit_quality, quality_score
 from tagcast.llm.secret_scan import secret_spans
 from tagcast.llm.top_matches import scaled_vector, top_matches
@@ -99,3 +100,10 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_toxicity(documents, table(spark, data_dir, "labels").where(fold("doc_id", 5) != 0))
     return (documents.select("doc_id", in_fold("doc_id", 5, 0).alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def extract_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, data_dir, "pages")
+    text = main_text_column(F.col("html"), fit_page_weights(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
