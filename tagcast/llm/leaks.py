@@ -12,14 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagcast.llm.joins import broadcast_if_small
 from tagcast.session import stage_table
 
 WINDOW_WORDS = 10
 BLOCK_WORDS = 512
 
-# Tables of benchmark terms up to this many rows are broadcast; larger ones are shuffled.
-BROADCAST_ROWS = 500_000
-
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -53,15 +51,11 @@ def _places(index: DataFrame, *columns: str) -> DataFrame:
             .where((F.col("place") >= F.col("own")) & (F.col("place") < F.col("own") + BLOCK_WORDS)))
 
 
-def _bounded(terms: DataFrame) -> DataFrame:
-    return F.broadcast(terms) if terms.count() <= BROADCAST_ROWS else terms
-
-
 def _anchors(items: DataFrame, index: DataFrame, window: int) -> DataFrame:
     """One row per anchor: its term, item and place, and the item's words within a window of it."""
     places = items.select("item", "words", F.posexplode("words").alias("place", "term"))
     terms = stage_table(places.select("term").distinct(), "benchmark-terms")
-    uses = (_places(index).select("term").join(_bounded(terms), "term")
+    uses = (_places(index).select("term").join(broadcast_if_small(terms), "term")
             .groupBy("term").agg(F.count("*").alias("uses")))
     counted = (places.join(uses, "term", "left").groupBy("item")
                .agg(F.sort_array(F.collect_list(F.struct("place", F.coalesce("uses", F.lit(0)).alias("uses")))).alias("uses"),
@@ -103,7 +97,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_
     cut = F.greatest(F.lit(0), -first)
     # Most anchors stand among other words; a look at both neighbours leaves few places to compare.
     neighbour = [F.get("words", F.col("place") + step).eqNullSafe(F.get("around", F.col("before") + step)) for step in (-1, 1)]
-    compared = (_places(index, "row", "offset", "words").join(_bounded(anchors), "term")
+    compared = (_places(index, "row", "offset", "words").join(broadcast_if_small(anchors), "term")
                 .where((F.col("length") == 1) | neighbour[0] | neighbour[1])
                 .select("row", "item", "length", (F.col("before") - cut).alias("before"), (F.col("offset") + first + cut).alias("first"),
                         F.slice("words", first + cut + 1, F.size("around") - cut).alias("there"),

@@ -11,6 +11,7 @@ from tagcast.llm.byte_bpe import encode_documents
 from tagcast.llm.chat import count_turns, fold_events, formatted_text, learned_text, read_turns, render
 from tagcast.llm.leaks import find_leaks
 from tagcast.llm.main_text import fit_page_weights, main_text_column
+from tagcast.llm.near_copies import near_copies
 from tagcast.llm.quality import fit_quality, quality_score
 from tagcast.llm.secret_scan import secret_spans
 from tagcast.llm.top_matches import scaled_vector, top_matches
@@ -107,3 +108,8 @@ def extract_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = table(spark, data_dir, "pages")
     text = main_text_column(F.col("html"), fit_page_weights(pages))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_copies(table(spark, data_dir, "documents"), columns=["doc_id"])
