@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tagcast.llm.byte_bpe import encode_documents
 from tagcast.llm.chat import count_turns, fold_events, formatted_text, learned_text, read_turns, render
+from tagcast.llm.language_model import score_texts
 from tagcast.llm.leaks import find_leaks
 from tagcast.llm.main_text import fit_page_weights, main_text_column
 from tagcast.llm.near_copies import near_copies
@@ -113,3 +114,10 @@ def extract_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near_copies(table(spark, data_dir, "documents"), columns=["doc_id"])
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log chance of every document under word counts and under the language model; a seventh is held out."""
+    held_out = in_fold("doc_id", 7, 2)
+    scored = score_texts(table(spark, data_dir, "documents"), ~held_out, columns=["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
