@@ -12,6 +12,7 @@ only frequent words, a bounded number, are known to every task.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from dataclasses import dataclass
@@ -173,6 +174,7 @@ def score_texts(documents: DataFrame, training: Column, text: str = "text", colu
     frequent = words.orderBy(F.desc("uses"), "word").limit(KNOWN_WORDS).toPandas()
     known = {word.encode(): int(uses) for word, uses in zip(frequent["word"], frequent["uses"])}
     own = tuple(known)[:OWN_OUTPUTS]
+    logs = {word: math.log10(uses + 1) for word, uses in known.items()}
 
     @F.arrow_udf("int")
     def output(values: pa.Array) -> pa.Array:
@@ -183,9 +185,9 @@ def score_texts(documents: DataFrame, training: Column, text: str = "text", colu
     for row in words.select(output("word").alias("output"), "uses").groupBy("output").agg(F.sum("uses").alias("uses"), F.count("*").alias("kinds")).collect():
         uses[row["output"]], kinds[row["output"]] = row["uses"], row["kinds"]
     model = _fit(texts, text, own, (uses + 1) / (uses + 1).sum(), rounds, rate)
-    # What a class divides its words' counts by; words with an output of their own need no second step.
+    # What a class divides its words' counts by.
     shared = np.log10(uses + kinds + 1)
-    shared[:len(own)] = 0
+    shared = shared.tolist()
 
     @F.arrow_udf(_SCORED)
     def score(values: pa.Array) -> pa.Array:
@@ -195,15 +197,15 @@ def score_texts(documents: DataFrame, training: Column, text: str = "text", colu
             chances = model.log_chances(parts) / np.log(10)
             place = 0
             for part in parts:
-                found, rest, counted, within = Counter(part), {}, 0.0, 0.0
-                for word, times in found.items():
-                    if word in known:
-                        counted += times * np.log10(known[word] + 1)
-                    else:
-                        rest[word] = times
+                rest, counted, within = {}, 0.0, 0.0
+                for word, times in Counter(part).items():
+                    log = logs.get(word)
+                    if log is None:
+                        rest[word], log = times, 0.0
+                    counted += times * log
                     number = outputs[word]
                     if number >= OWN_OUTPUTS:
-                        within += times * ((np.log10(known[word] + 1) if word in known else 0) - shared[number])
+                        within += times * (log - shared[number])
                 rows.append({"n_tokens": len(part), "n_known": len(part) - sum(rest.values()), "counted": float(counted),
                              "model": float(chances[place:place + len(part)].sum() + within), "words": list(rest), "uses": list(rest.values())})
                 place += len(part)

@@ -16,12 +16,12 @@ def test_counts_and_held_out_gain(spark, monkeypatch):
     draw = random.Random(3)
     tongues = [[a + b for a in first for b in last] for first, last in (("ba be bi bo du".split(), "ra ro ri lu la".split()),
                                                                         ("ka ke ki ko ty".split(), "sch st ng zt rk".split()))]
-    rows = [(i, " ".join(draw.choice(tongues[i % 2]) + draw.choice(["", "", "x" + str(draw.randrange(30))]) for _ in range(draw.randrange(5, 60))))
-            for i in range(300)]
-    rows += [(900, None), (901, ""), (None, "Bara\xa0x bara"), rows[0]]
+    rows = [(i, " ".join(draw.choice(tongues[i % 2]) + draw.choice(["", "", "x" + str(draw.randrange(30))]) for _ in range(draw.randrange(5, 120))))
+            for i in range(2500)]
+    rows += [(9000, None), (9001, ""), (None, "Bara\xa0x bara"), rows[0]]
     table = spark.createDataFrame([(*row, 0) for row in rows], "doc_id long, text string, Score int").repartition(3)
     held_out = F.coalesce(F.col("doc_id") % 5 == 2, F.lit(False))
-    out = score_texts(table, ~held_out, rounds=2).collect()
+    out = score_texts(table, ~held_out).collect()
 
     split = lambda text: [*(text or "").encode().lower().split(), b""]
     counts = Counter(word for i, text in rows if i is None or i % 5 != 2 for word in split(text))
