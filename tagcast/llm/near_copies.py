@@ -79,9 +79,8 @@ def _overlap(a: np.ndarray, b: np.ndarray) -> tuple[bool, float]:
     return 100 * common >= PERCENT * union, 1 - common / union
 
 
-def _possible(documents: DataFrame, text: str, sizes: DataFrame) -> DataFrame:
-    """The distinct sets that may have a partner, with all their shingles."""
-    first = documents.select(shingle_set(F.col(text), FIRST_SHARE).alias("set")).select("set.key", F.explode("set.shingles").alias("shingle"))
+def _possible(documents: DataFrame, text: str, sizes: DataFrame, first: DataFrame) -> DataFrame:
+    """The distinct sets that may have a partner, with all their shingles. ``first`` has the lower shingles of all."""
     # Dealt out before they are grouped: hardly any two rows of a task could be combined.
     own = (first.repartition("shingle").groupBy("shingle").agg(F.min("key").alias("key"), F.max("key").alias("other"))
            .where("key = other").groupBy("key").agg(F.count("*").alias("own")))
@@ -197,10 +196,10 @@ def near_copies(documents: DataFrame, text: str = "text", columns: list[str] | N
     """
     kept = documents.drop("n_shingles", "component_id")
     names = columns or kept.columns
-    rows = stage_table(kept.select(F.struct(*names).alias("document"), F.col("doc_id").alias("id"), shingle_set(F.col(text), 0.0).alias("set"))
-                       .select("document", "id", "set.key", "set.n"), "document-sets")
+    rows = stage_table(kept.select(F.struct(*names).alias("document"), F.col("doc_id").alias("id"), shingle_set(F.col(text), FIRST_SHARE).alias("set"))
+                       .select("document", "id", "set.*"), "document-sets")
     smallest = rows.where("n > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("n").alias("n"))
-    groups = connected_components(_links(_possible(kept, text, smallest.select("key", "n"))))
+    groups = connected_components(_links(_possible(kept, text, smallest.select("key", "n"), rows.select("key", F.explode("shingles").alias("shingle")))))
     reached = (smallest.join(groups.withColumnRenamed("node", "key"), "key", "left")
                .select("key", F.coalesce("component", "key").alias("component"), "id"))
     least = reached.groupBy("component").agg(F.min("id").alias("component_id"))
