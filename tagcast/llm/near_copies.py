@@ -29,7 +29,7 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 # Share of the hash range that is counted first: a little more than the share of a set that rules out a link.
 FIRST_SHARE = 0.4
-PIVOTS_AT_ONCE = 8
+PIVOTS_AT_ONCE = 32
 
 _SETS = "struct<key:long,n:int,shingles:array<long>>"
 _SET_TYPE = pa.struct([("key", pa.int64()), ("n", pa.int32()), ("shingles", pa.list_(pa.int64()))])
@@ -100,14 +100,13 @@ def _index(sets: DataFrame) -> DataFrame:
                        .select("place.shingle", "key", "n"), "shingle-index")
 
 
-def _near_pivots(sets: DataFrame, end: int) -> DataFrame:
-    """(key, pivot, distance): every set with a linked one that has the same least (or greatest) shingle, or with itself.
+def _near_pivots(keyed: DataFrame) -> DataFrame:
+    """(key, pivot, distance): every set with a linked one that has the same ``near``, or with itself.
 
-    Sets are sorted by that shingle over all tasks, so that a large group
-    spreads over several; each task then only keeps the last few pivots.
+    Sets are sorted by ``near`` over all tasks, so that a large group spreads
+    over several; each task then only keeps the last few pivots.
     """
-    keyed = sets.select(F.element_at("shingles", end).alias("near"), "key", "shingles")
-    ordered = keyed.repartitionByRange("near", "key").sortWithinPartitions("near", "key")
+    ordered = keyed.select("near", "key", "shingles").repartitionByRange("near", "key").sortWithinPartitions("near", "key")
 
     def compare(batches):
         near, pivots = None, []
@@ -153,13 +152,21 @@ def _pairs(places: DataFrame) -> DataFrame:
 def _links(sets: DataFrame) -> DataFrame:
     """Edges ``a``, ``b`` that connect all sets that links connect."""
     index = _index(sets)
-    first = stage_table(_near_pivots(sets, 1), "pivots")
-    pivots = sets.join(first.where("key = pivot").select("key"), "key")
-    second = stage_table(_near_pivots(pivots, -1), "pivots")
-    near = stage_table(first.select("key", F.col("pivot").alias("middle"), F.col("distance").alias("to_middle"))
-                       .join(second.select(F.col("key").alias("middle"), "pivot", "distance"), "middle")
-                       .select("key", "pivot", (F.col("to_middle") + F.col("distance")).alias("reach")), "pivots")
-    stars = first.unionByName(second).where("key <> pivot").select(F.col("key").alias("a"), F.col("pivot").alias("b"))
+    lengths = index.join(index.groupBy("shingle").agg(F.count("*").alias("length")), "shingle")
+    longest = lengths.groupBy("key").agg(F.max(F.struct("length", "shingle"))["shingle"].alias("near"))
+    # Similar sets mostly share their least shingle, or their greatest, or their longest index list.
+    rounds = (lambda rows: rows.withColumn("near", F.element_at("shingles", 1)),
+              lambda rows: rows.withColumn("near", F.element_at("shingles", -1)),
+              lambda rows: rows.join(longest, "key"))
+    near, stars = sets.select("key", F.col("key").alias("pivot"), F.lit(0.0).alias("reach")), []
+    for keyed in rounds:
+        pivots = sets.join(near.where("key = pivot").select("key"), "key") if stars else sets
+        step = stage_table(_near_pivots(keyed(pivots)), "pivots")
+        stars.append(step.where("key <> pivot").select(F.col("key").alias("a"), F.col("pivot").alias("b")))
+        after = step.select(F.col("key").alias("pivot"), F.col("pivot").alias("next"), "distance")
+        near = stage_table(near.join(after, "pivot", "left").select(
+            "key", F.coalesce("next", "pivot").alias("pivot"), (F.col("reach") + F.coalesce("distance", F.lit(0.0))).alias("reach")), "pivots")
+    stars = stars[0].unionByName(stars[1]).unionByName(stars[2])
 
     places = index.join(near, "key")
     lists = places.groupBy("shingle", F.col("pivot").alias("node")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
