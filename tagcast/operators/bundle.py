@@ -1,6 +1,6 @@
 """Forecaster bundles: the feature recipe, per-target scaling and models, saved together.
 
-A bundle directory holds ``manifest.json`` (recipe name, interval, horizon,
+A bundle directory holds a ``manifest`` (JSON text: recipe name, interval, horizon,
 targets, selected features, scaling statistics, metrics) and one MLlib model
 folder per target. Bundles are loaded once per job and applied with
 ``score``, which rebuilds features by the stored recipe, so training and
@@ -10,11 +10,10 @@ scoring always see the same columns.
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagcast.functions.sql import q
@@ -81,14 +80,13 @@ class ForecastBundle:
         return out
 
     def save(self, path: str) -> None:
-        os.makedirs(path, exist_ok=True)
-        with open(os.path.join(path, "manifest.json"), "w", encoding="utf-8") as fh:
-            json.dump(asdict(self), fh, indent=2, sort_keys=True)
+        manifest = json.dumps(asdict(self), sort_keys=True)
+        rows = SparkSession.active().createDataFrame([(manifest,)], "value string")
+        rows.coalesce(1).write.mode("overwrite").text(f"{path.rstrip('/')}/manifest")
 
     @staticmethod
     def load(path: str) -> "ForecastBundle":
-        with open(os.path.join(path, "manifest.json"), encoding="utf-8") as fh:
-            raw = json.load(fh)
+        raw = json.loads(SparkSession.active().read.text(f"{path.rstrip('/')}/manifest").first()["value"])
         raw["targets"] = [TargetModel(**t) for t in raw["targets"]]
         return ForecastBundle(**raw)
 

@@ -299,5 +299,4 @@ def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
     train = training_frame(spark, data_dir).where(F.col("split") == "train").select("instance_id", "timestamp")
     folds = splits.time_series_folds(series.with_positions(train), 3)
-    return folds.select("instance_id", "timestamp", F.col(series.POS).alias("position"),
-                        F.col("fold").cast("int").alias("fold"), "role")
+    return folds.select("instance_id", "timestamp", F.col("fold").cast("int").alias("fold"), "role")

@@ -9,7 +9,6 @@ reads the newest version below ``N``.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +25,12 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table (partitioned or not) has been written at ``path``."""
-    if "://" not in path or path.startswith("file:"):
-        local = path[len("file:"):] if path.startswith("file:") else path
-        return os.path.isdir(local) and any("=" in n or n.endswith(".parquet") for n in os.listdir(local))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(folder):
+        return False
+    names = [entry.getPath().getName() for entry in store.listStatus(folder)]
+    return any("=" in name or name.endswith(".parquet") for name in names)
 
 
 def read_all(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
