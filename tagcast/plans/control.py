@@ -16,7 +16,7 @@ from tagcast.sources.tables import read_table
 AS_OF = "2024-03-15 00:00:00"
 LATEST_TAGS = ["bio2_end_do_meas", "inflow_rate2", "inflow_nh3", "bio2_mlss_meas"]
 LATEST_DEFAULT = 0.0
-REQUIRED_SNAPSHOT_KEYS = ["inflow_rate2", "inflow_nh3"]
+REQUIRED_SNAPSHOT_KEYS = ["bio2_end_do_meas", "inflow_rate2"]
 
 
 def resolved_configs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,14 +100,17 @@ def latest_tag_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per instance, whether its latest snapshot carries every required key.
 
-    A snapshot without a map passes; ``missing`` lists absent keys.
+    A snapshot without a map passes. An instance that has no snapshot with a
+    time fails and lacks every key. ``missing`` keeps the order of the keys.
     """
-    latest = _latest_snapshots(read_table(spark, data_dir, "control_ticks"))
+    ticks = read_table(spark, data_dir, "control_ticks")
+    latest = _latest_snapshots(ticks).select("instance_id", "tick_id", "tag_values")
     required = F.array(*[F.lit(k) for k in REQUIRED_SNAPSHOT_KEYS])
-    missing = F.when(F.col("tag_values").isNull(), F.array().cast("array<string>")).otherwise(
-        F.array_except(required, F.map_keys(F.col("tag_values"))))
-    return latest.select("instance_id", "tick_id", "timestamp", missing.alias("missing"),
-                         (F.size(missing) == 0).alias("valid"))
+    missing = (F.when(F.col("tick_id").isNull(), required)
+               .when(F.col("tag_values").isNull(), F.array().cast("array<string>"))
+               .otherwise(F.array_except(required, F.map_keys("tag_values"))))
+    return (ticks.select("instance_id").distinct().join(latest, "instance_id", "left")
+            .select("instance_id", (F.size(missing) == 0).alias("valid"), missing.alias("missing")))
 
 
 def promoted_configs(resolved: DataFrame) -> DataFrame:

@@ -47,12 +47,12 @@ class PeriodicForecast:
     """Every trigger: new historian points plus a stored tail, resampled, filled and scored."""
 
     def __init__(self, out_dir: str, bundle: bundles.ForecastBundle, tags, interval_s: float = 1800,
-                 tail_rows: int = 64):
+                 look_back_hours: int = 48):
         self.out_dir = out_dir.rstrip("/")
         self.bundle = bundle
         self.tags = list(tags)
         self.interval_s = interval_s
-        self.tail_rows = tail_rows
+        self.look_back_hours = look_back_hours
 
     def _tail_schema(self, spark: SparkSession):
         return (spark.createDataFrame([], TAG_POINT_SCHEMA)
@@ -69,10 +69,13 @@ class PeriodicForecast:
         interval_min = self.interval_s / 60.0
         scored = bundles.score_latest(filled, self.bundle, interval_min)
         batches.write_batch(scored, f"{self.out_dir}/predictions", batch_id)
-        # Keep the newest points per instance and tag as the next batch's history.
-        w = Window.partitionBy("instance_id", "tag").orderBy(F.col("time").desc(), F.col("seq").desc())
-        keep = (points.where(F.col("status") == reshape.ONLINE).withColumn("_rn", F.row_number().over(w))
-                .where(F.col("_rn") <= self.tail_rows).drop("_rn"))
+        # The next batch needs all points within the look-back, and each tag's last one before it for filling.
+        online = points.where(F.col("status") == reshape.ONLINE)
+        newest = online.groupBy("instance_id").agg(F.max("time").alias("_newest"))
+        recent = F.col("time") >= F.col("_newest") - F.make_dt_interval(hours=F.lit(self.look_back_hours))
+        w = Window.partitionBy("instance_id", "tag", "_recent").orderBy(F.col("time").desc(), F.col("seq").desc())
+        keep = (online.join(newest, "instance_id").withColumn("_recent", recent).withColumn("_rn", F.row_number().over(w))
+                .where(F.col("_recent") | (F.col("_rn") == 1)).drop("_rn", "_recent", "_newest"))
         batches.write_batch(keep, f"{self.out_dir}/tail", batch_id)
 
 
