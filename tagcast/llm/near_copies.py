@@ -6,10 +6,12 @@ Two documents link if the Jaccard similarity of their sets reaches a limit.
    only shingles in the lower part of the hash range proves this for most.
 2. The others are indexed by their rarest shingles. Sets that link share one
    of them, so an index list names all possible partners.
-3. Similar sets have similar answers. Each set is compared with a pivot that
-   resembles it; lists then name pivots instead of sets. The distances to the
-   pivots tell which members could still link across two pivots, and only
-   those are compared.
+3. A shingle's position in a set, from rare to frequent, bounds what two sets
+   can still share from there on. Pairs below the limit are skipped.
+4. Similar sets have similar answers. Each set is compared with a pivot, the
+   one among its likes whose shingles are used most; lists then name pivots
+   instead of sets. The distances to the pivots tell which members could still
+   link across two pivots, and only those are compared.
 
 Every comparison counts the whole intersection, so no link is estimated.
 """
@@ -29,7 +31,6 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 # Share of the hash range that is counted first: a little more than the share of a set that rules out a link.
 FIRST_SHARE = 0.4
-PIVOTS_AT_ONCE = 32
 
 _SETS = "struct<key:long,n:int,shingles:array<long>>"
 _SET_TYPE = pa.struct([("key", pa.int64()), ("n", pa.int32()), ("shingles", pa.list_(pa.int64()))])
@@ -80,53 +81,34 @@ def _overlap(a: np.ndarray, b: np.ndarray) -> tuple[bool, float]:
 
 
 def _possible(documents: DataFrame, text: str, sizes: DataFrame, first: DataFrame) -> DataFrame:
-    """The distinct sets that may have a partner, with all their shingles. ``first`` has the lower shingles of all."""
+    """The distinct sets that may have a partner, with all their shingles.
+
+    ``sizes`` names a text of each set by its hash, ``first`` has the lower shingles of all.
+    """
     # Dealt out before they are grouped: hardly any two rows of a task could be combined.
     own = (first.repartition("shingle").groupBy("shingle").agg(F.min("key").alias("key"), F.max("key").alias("other"))
            .where("key = other").groupBy("key").agg(F.count("*").alias("own")))
-    left = sizes.join(own, "key", "left").where((F.col("n") > 0) & (F.coalesce("own", F.lit(0)) < _prefix(F.col("n")))).select("key")
+    left = sizes.join(own, "key", "left").where((F.col("n") > 0) & (F.coalesce("own", F.lit(0)) < _prefix(F.col("n")))).select("print")
     left = broadcast_if_small(stage_table(left, "possible-partners"), 4_000_000)
-    return stage_table(documents.select(shingle_set(F.col(text)).alias("set")).select("set.*").join(left, "key")
+    texts = documents.select(F.col(text).alias("text"), F.xxhash64(text).alias("print")).join(left, "print")
+    return stage_table(texts.select(shingle_set(F.col("text")).alias("set")).select("set.*")
                        .groupBy("key").agg(F.first("n").alias("n"), F.first("shingles").alias("shingles")), "shingle-sets")
 
 
 def _index(sets: DataFrame) -> DataFrame:
-    """Index lists as rows (shingle, key, n) over the rarest shingles of every set, without lists of one."""
+    """Index lists over the rarest shingles of every set, without lists of one.
+
+    Rows are (shingle, key, n, rest, weight): ``rest`` counts the set's shared
+    shingles from this one on, ``weight`` tells how much its shingles are used.
+    """
     places = sets.select("key", "n", F.explode("shingles").alias("shingle")).repartition("shingle")
     uses = places.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
-    shared = (places.join(uses, "shingle").groupBy("key", "n").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("shared")))
+    shared = (places.join(uses, "shingle").groupBy("key", "n")
+              .agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("shared"), (F.sum(F.log2("uses")) / F.col("n")).alias("weight")))
     kept = _prefix(F.col("n")) - (F.col("n") - F.size("shared"))
-    return stage_table(shared.where(kept > 0).select("key", "n", F.explode(F.slice("shared", F.lit(1), kept.cast("int"))).alias("place"))
-                       .select("place.shingle", "key", "n"), "shingle-index")
-
-
-def _near_pivots(keyed: DataFrame) -> DataFrame:
-    """(key, pivot, distance): every set with a linked one that has the same ``near``, or with itself.
-
-    Sets are sorted by ``near`` over all tasks, so that a large group spreads
-    over several; each task then only keeps the last few pivots.
-    """
-    ordered = keyed.select("near", "key", "shingles").repartitionByRange("near", "key").sortWithinPartitions("near", "key")
-
-    def compare(batches):
-        near, pivots = None, []
-        for batch in batches:
-            rows = []
-            for shingle, key, found in zip(*(batch.column(name) for name in ("near", "key", "shingles"))):
-                found, key = found.values.to_numpy(), key.as_py()
-                if shingle.as_py() != near:
-                    near, pivots = shingle.as_py(), []
-                for pivot, other in pivots:
-                    linked, distance = _overlap(found, other)
-                    if linked:
-                        rows.append((key, pivot, distance))
-                        break
-                else:
-                    rows.append((key, key, 0.0))
-                    pivots = [*pivots, (key, found)][-PIVOTS_AT_ONCE:]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)] if rows else [[], [], []], names=["key", "pivot", "distance"])
-
-    return ordered.mapInArrow(compare, "key long, pivot long, distance double")
+    return stage_table(shared.where(kept > 0)
+                       .select("key", "n", "weight", F.size("shared").alias("size"), F.posexplode(F.slice("shared", F.lit(1), kept.cast("int"))).alias("at", "place"))
+                       .select("place.shingle", "key", "n", (F.col("size") - F.col("at")).alias("rest"), "weight"), "shingle-index")
 
 
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -141,53 +123,64 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", overlap("a_set", "b_set").alias("found")).select("a", "b", "found.*")
 
 
-def _pairs(places: DataFrame) -> DataFrame:
-    """Distinct pairs a < b of ``node``s in the same index list whose sizes allow a link."""
-    left, right = (places.select("shingle", F.col("node").alias(side), F.col("least").alias(f"{side}_least"), F.col("most").alias(f"{side}_most"))
+def _can_link(a_least: str, a_most: str, b_least: str, b_most: str) -> Column:
+    """Whether sets of these sizes can link if the first shingle they share is the one of this list."""
+    possible = F.least("a_rest", "b_rest") * (100 + PERCENT) >= (F.col(a_least) + F.col(b_least)) * PERCENT
+    return possible & (F.col(a_least) * PERCENT <= F.col(b_most) * 100) & (F.col(b_least) * PERCENT <= F.col(a_most) * 100)
+
+
+def _pairs(lists: DataFrame) -> DataFrame:
+    """Distinct pairs a < b of pivots in the same index list with members that could link."""
+    left, right = (lists.select("shingle", F.col("pivot").alias(side), *(F.col(name).alias(f"{side}_{name}") for name in ("least", "most", "rest")))
                    for side in "ab")
-    fits = (F.col("a_least") * PERCENT <= F.col("b_most") * 100) & (F.col("b_least") * PERCENT <= F.col("a_most") * 100)
-    return left.join(right, "shingle").where((F.col("a") < F.col("b")) & fits).select("a", "b").distinct()
+    return (left.join(right, "shingle").where((F.col("a") < F.col("b")) & _can_link("a_least", "a_most", "b_least", "b_most"))
+            .select("a", "b").distinct())
+
+
+def _near_pivots(marks: DataFrame, near: str, sets: DataFrame) -> DataFrame:
+    """(key, next, distance) for every set that links with the most used set of the same ``near``."""
+    pivots = marks.groupBy(near).agg(F.max(F.struct("weight", "key"))["key"].alias("b"))
+    pairs = marks.select(F.col("key").alias("a"), near).join(pivots, near).where("a <> b").select("a", "b")
+    return stage_table(_compare(pairs, sets).where("linked").select(F.col("a").alias("key"), F.col("b").alias("next"), "distance"), "pivots")
 
 
 def _links(sets: DataFrame) -> DataFrame:
     """Edges ``a``, ``b`` that connect all sets that links connect."""
     index = _index(sets)
     lengths = index.join(index.groupBy("shingle").agg(F.count("*").alias("length")), "shingle")
-    longest = lengths.groupBy("key").agg(F.max(F.struct("length", "shingle"))["shingle"].alias("near"))
+    longest = lengths.groupBy("key").agg(F.max(F.struct("length", "shingle"))["shingle"].alias("longest"), F.first("weight").alias("weight"))
     # Similar sets mostly share their least shingle, or their greatest, or their longest index list.
-    rounds = (lambda rows: rows.withColumn("near", F.element_at("shingles", 1)),
-              lambda rows: rows.withColumn("near", F.element_at("shingles", -1)),
-              lambda rows: rows.join(longest, "key"))
-    near, stars = sets.select("key", F.col("key").alias("pivot"), F.lit(0.0).alias("reach")), []
-    for keyed in rounds:
-        pivots = sets.join(near.where("key = pivot").select("key"), "key") if stars else sets
-        step = stage_table(_near_pivots(keyed(pivots)), "pivots")
-        stars.append(step.where("key <> pivot").select(F.col("key").alias("a"), F.col("pivot").alias("b")))
-        after = step.select(F.col("key").alias("pivot"), F.col("pivot").alias("next"), "distance")
-        near = stage_table(near.join(after, "pivot", "left").select(
+    marks = stage_table(sets.select("key", F.element_at("shingles", 1).alias("least"), F.element_at("shingles", -1).alias("greatest"))
+                        .join(longest, "key"), "set-marks")
+    near, stars, left = marks.select("key", F.col("key").alias("pivot"), F.lit(0.0).alias("reach")), [], marks
+    for name in ("least", "greatest", "longest"):
+        step = _near_pivots(left, name, sets)
+        stars.append(step.select(F.col("key").alias("a"), F.col("next").alias("b")))
+        near = stage_table(near.join(step.withColumnRenamed("key", "pivot"), "pivot", "left").select(
             "key", F.coalesce("next", "pivot").alias("pivot"), (F.col("reach") + F.coalesce("distance", F.lit(0.0))).alias("reach")), "pivots")
+        left = marks.join(near.where("key = pivot").select("key"), "key")
     stars = stars[0].unionByName(stars[1]).unionByName(stars[2])
 
     places = index.join(near, "key")
-    lists = places.groupBy("shingle", F.col("pivot").alias("node")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    lists = places.groupBy("shingle", "pivot").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("rest").alias("rest"))
     compared = stage_table(_compare(_pairs(lists), sets), "pivot-pairs")
     edges = stage_table(stars.unionByName(compared.where("linked").select("a", "b")), "links")
 
     # Members of two pivots can link only if the pivots are near enough; connected ones need no more links.
     groups = connected_components(edges)
     group = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
-    reach = near.groupBy("pivot").agg(F.max("reach").alias("reach"))
-    far = lambda side: reach.select(F.col("pivot").alias(side), F.col("reach").alias(f"{side}_reach"))
+    reach = near.groupBy("pivot").agg(F.max("reach").alias("reach"), F.count("*").alias("members"))
+    far = lambda side: reach.select(F.col("pivot").alias(side), F.struct("members", F.col("pivot"), "reach").alias(f"{side}_side"))
     limit = 1 - PERCENT / 100 + 1e-9
     open_ = (compared.where("not linked").join(group("a"), "a", "left").join(group("b"), "b", "left")
              .where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).join(far("a"), "a").join(far("b"), "b")
-             .where((F.col("a_reach") + F.col("b_reach") > 0) & (F.col("distance") - F.col("a_reach") - F.col("b_reach") <= limit))
-             .select(F.col("a").alias("a_pivot"), F.col("b").alias("b_pivot"), "distance"))
-    member = lambda side: places.select("shingle", F.col("pivot").alias(f"{side}_pivot"), F.col("key").alias(side), F.col("reach").alias(f"{side}_reach"),
-                                        F.col("n").alias(f"{side}_n"))
+             .where((F.col("a_side.reach") + F.col("b_side.reach") > 0) & (F.col("distance") - F.col("a_side.reach") - F.col("b_side.reach") <= limit))
+             # The pivot with fewer members goes first, so that the others are only looked up.
+             .select(F.least("a_side", "b_side")["pivot"].alias("a_pivot"), F.greatest("a_side", "b_side")["pivot"].alias("b_pivot"), "distance"))
+    member = lambda side: places.select("shingle", F.col("pivot").alias(f"{side}_pivot"), F.col("key").alias(side),
+                                        *(F.col(name).alias(f"{side}_{name}") for name in ("reach", "n", "rest")))
     crossing = (stage_table(open_, "open-pivots").join(member("a"), "a_pivot").join(member("b"), ["b_pivot", "shingle"])
-                .where((F.col("distance") - F.col("a_reach") - F.col("b_reach") <= limit)
-                       & (F.col("a_n") * PERCENT <= F.col("b_n") * 100) & (F.col("b_n") * PERCENT <= F.col("a_n") * 100))
+                .where((F.col("distance") - F.col("a_reach") - F.col("b_reach") <= limit) & _can_link("a_n", "a_n", "b_n", "b_n"))
                 .select("a", "b").distinct())
     return edges.unionByName(_compare(crossing, sets).where("linked").select("a", "b"))
 
@@ -203,10 +196,10 @@ def near_copies(documents: DataFrame, text: str = "text", columns: list[str] | N
     """
     kept = documents.drop("n_shingles", "component_id")
     names = columns or kept.columns
-    rows = stage_table(kept.select(F.struct(*names).alias("document"), F.col("doc_id").alias("id"), shingle_set(F.col(text), FIRST_SHARE).alias("set"))
-                       .select("document", "id", "set.*"), "document-sets")
-    smallest = rows.where("n > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("n").alias("n"))
-    groups = connected_components(_links(_possible(kept, text, smallest.select("key", "n"), rows.select("key", F.explode("shingles").alias("shingle")))))
+    rows = stage_table(kept.select(F.struct(*names).alias("document"), F.col("doc_id").alias("id"), F.xxhash64(text).alias("print"),
+                                   shingle_set(F.col(text), FIRST_SHARE).alias("set")).select("document", "id", "print", "set.*"), "document-sets")
+    smallest = rows.where("n > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.min("print").alias("print"))
+    groups = connected_components(_links(_possible(kept, text, smallest.select("key", "n", "print"), rows.select("key", F.explode("shingles").alias("shingle")))))
     reached = (smallest.join(groups.withColumnRenamed("node", "key"), "key", "left")
                .select("key", F.coalesce("component", "key").alias("component"), "id"))
     least = reached.groupBy("component").agg(F.min("id").alias("component_id"))

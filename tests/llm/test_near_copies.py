@@ -2,7 +2,6 @@
 
 import random
 
-from tagcast.llm import near_copies as module
 from tagcast.llm.joins import connected_components
 from tagcast.llm.near_copies import near_copies
 
@@ -45,9 +44,8 @@ def corpus(seed):
     return rows + [(2000, None), (2001, ""), (2002, " \t"), (None, texts[0]), (None, "only here"), rows[0], (2003, "x y"), (2004, "X  y")]
 
 
-def test_equals_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(module, "PIVOTS_AT_ONCE", 1)
-    for seed in (1, 2):
+def test_equals_all_pairs(spark):
+    for seed in (1, 2, 3):
         rows = corpus(seed)
         table = spark.createDataFrame([(*row, 0) for row in rows], "doc_id long, text string, Component_Id int").repartition(3)
         got = sorted((str(r["doc_id"]), r["text"] or "", r["n_shingles"], r["component_id"]) for r in near_copies(table).collect())
