@@ -7,21 +7,15 @@ construction fast for wide records.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 
 def q(name: str) -> str:
     """Back-quote a column name (tags may hold dots or spaces)."""
     return "`" + name.replace("`", "``") + "`"
 
 
-def partition_clause(keys: Sequence[str]) -> str:
-    return ", ".join(q(k) for k in keys)
-
-
 def nan_to_null_sql(name: str) -> str:
-    """NaN becomes NULL; the value is read as a double."""
-    return f"nanvl(CAST({q(name)} AS DOUBLE), CAST(NULL AS DOUBLE))"
+    """NaN becomes NULL; the value is read as a double, text that is no number as NULL."""
+    return f"nanvl(TRY_CAST({q(name)} AS DOUBLE), CAST(NULL AS DOUBLE))"
 
 
 def clip_sql(value: str, lower: str, upper: str) -> str:

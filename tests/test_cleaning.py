@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tagcast.functions.sql import nan_to_null_sql
 from tagcast.operators import clean, reshape
 from tagcast.plans import cleaning
 from tests.conftest import assert_frames_match
@@ -110,3 +111,8 @@ def test_resample_spine_in_chunks(spark, monkeypatch):
     a = [r for r in got if r.instance_id == "a"]
     assert len(a) == 15 and a[0].x == 1.0 and a[-1].x == 2.0 and all(r.x is None for r in a[1:-1])
     assert [(r.timestamp, r.x) for r in got if r.instance_id == "b"] == [(dt.datetime(2024, 1, 3, 4, 54), 3.0)]
+
+
+def test_measurements_that_are_no_numbers_become_null(spark):
+    rows = spark.createDataFrame([(0, "1.5"), (1, "NaN"), (2, "offline"), (3, None)], "id int, x string")
+    assert [r.x for r in rows.orderBy("id").selectExpr(f"{nan_to_null_sql('x')} AS x").collect()] == [1.5, None, None, None]
