@@ -37,30 +37,36 @@ _CONTENT = frozenset("article main content post entry story".split())
 _OTHER = frozenset("ad ads advert advertisement aside banner breadcrumb breadcrumbs comment comments cookie cookies dialog footer form "
                    "header menu nav navbar navigation newsletter notice popup promo related share sidebar social sponsored subscribe".split())
 
+# Elements by which authors mark the content; everything in them is content but adverts and the like.
+_MARKS = frozenset(("article", "main"))
+
 # The context of adverts and the like inside content: left out, but the region goes on after them.
 _SKIPPED = "-"
 
 
 @dataclass(frozen=True)
 class PageWeights:
-    """What a word earns by its context, and what a tag costs."""
+    """What a word earns by its context, at least ``marked`` inside ``article`` or ``main``, and what a tag costs."""
 
     contexts: dict[str, float] = field(default_factory=dict)
     tag: float = -0.25
+    marked: float = 4.0
 
-    def word(self, context: str) -> float:
+    def word(self, context: str, marked: bool = False) -> float:
         """Contexts that were not learned go by the names of the element."""
         if context == _SKIPPED:
             return 0.0
+        if marked:
+            return max(self.marked, self.word(context))
         if context not in self.contexts:
             names = set(_SPLIT.split(context))
             return -4.0 if names & _OTHER else 4.0 if names & _CONTENT else 1.0
         return self.contexts[context]
 
 
-def read_page(page: str) -> list[tuple[str, str | None, bool]]:
-    """The page as (context, text or None for a tag, whether a new block begins)."""
-    found, holders = [], [("", "")]
+def read_page(page: str) -> list[tuple[tuple[str, bool], str | None, bool]]:
+    """The page as ((context, whether inside marked content), text or None for a tag, whether a new block begins)."""
+    found, holders = [], [("", ("", False))]
     for token in _TOKEN.finditer(page):
         if text := token["text"]:
             found.append((holders[-1][1], html.unescape(text), False))
@@ -73,14 +79,15 @@ def read_page(page: str) -> list[tuple[str, str | None, bool]]:
             elif name in _HOLDERS:
                 own = " ".join([name, *(part.lower() for match in _NAMED.findall(token["rest"]) for part in match if part)])
                 # Plain boxes belong to what they stand in, and everything inside a menu or an advert is part of it.
-                within = holders[-1][1]
+                within, marked = holders[-1][1]
                 plain = own in ("div", "section", "ul", "ol", "table", "dl", "figure")
                 around = set(_SPLIT.split(within))
                 if within and (plain or within == _SKIPPED or around & _OTHER):
                     own = within
-                elif around & _CONTENT and set(_SPLIT.split(own)) & _OTHER:
+                elif (marked or around & _CONTENT) and set(_SPLIT.split(own)) & _OTHER:
                     own = _SKIPPED
-                holders.append((name, own))
+                marked = (marked or name in _MARKS) and own != _SKIPPED and not set(_SPLIT.split(own)) & _OTHER
+                holders.append((name, (own, marked)))
             found.append((holders[-1][1], None, name not in _INLINE))
     return found
 
@@ -90,7 +97,7 @@ def main_text(page: str, weights: PageWeights) -> str:
     parts = read_page(page)
     total = best = 0.0
     start, region = 0, (0, 0)
-    worth = {context: weights.word(context) for context, _, _ in parts}
+    worth = {place: weights.word(*place) for place in {place for place, _, _ in parts}}
     for place, (context, text, _) in enumerate(parts):
         total += weights.tag if text is None else worth[context] * len(text.split())
         if total <= 0:
@@ -109,11 +116,11 @@ def main_text(page: str, weights: PageWeights) -> str:
 def _observe(page: str) -> tuple[dict[str, int], int]:
     """For a labelled page: +1 or -1 for each context inside or outside the content, and the longest run of tags inside."""
     words, longest, run = Counter(), 0, None
-    for context, text, _ in read_page(page):
+    for (context, marked), text, _ in read_page(page):
         if context == _SKIPPED:
             continue
         names = set(_SPLIT.split(context))
-        inside = bool(names & {"article", "main"}) and not names & _OTHER
+        inside = marked or bool(names & _MARKS) and not names & _OTHER
         if text is not None and text.strip():
             words[context] += 1 if inside else -1
             longest, run = max(longest, run or 0) if inside else longest, 0 if inside else None
@@ -143,7 +150,7 @@ def fit_page_weights(pages: DataFrame, page: str = "html", sample_pages: int = S
         F.sum(F.when(F.col("side") > 0, 1).otherwise(0)).alias("inside"), F.count("*").alias("all"), F.max("run").alias("run")).collect()
     odds = {row["context"]: float(np.clip(np.log((row["inside"] + 0.5) / (row["all"] - row["inside"] + 0.5)), -6, 6)) for row in rows}
     earned = min((value for value in odds.values() if value > 0), default=1.0)
-    return PageWeights(odds, -earned / (2 + max((row["run"] for row in rows), default=6)))
+    return PageWeights(odds, -earned / (2 + max((row["run"] for row in rows), default=6)), earned)
 
 
 def main_text_column(page: Column, weights: PageWeights) -> Column:

@@ -25,3 +25,17 @@ def test_learned_and_plain_weights(spark):
             assert text == expected.get(page_id, TEXT % page_id), page_id
     assert main_text(PAGE % ("main", 7, "main"), PageWeights()) == TEXT % 7
     assert fit_page_weights(pages.limit(0)).contexts == {}
+
+
+def test_named_boxes_inside_marked_content(spark):
+    page = """<body><nav>Home page</nav><%s><h1>Mill</h1><div class="entry-body"><p>One.</p><section id="part"><p>Two.</p></section>
+<ul class="points"><li>Three.</li></ul><table class="data"><tr><td>Four.</td></tr></table><div class="share">Send it</div></div></%s>
+<div class="legal">All of this is ours.</div></body>"""
+    text = "Mill\nOne.\nTwo.\nThree.\nFour."
+    pages = spark.createDataFrame([(page % ("article", "article"),), (page % ("main", "main"),)] * 10, "html string")
+    weights = fit_page_weights(pages)
+    assert main_text(page % ("article", "article"), weights) == text
+    # A box that is mostly used outside the content still counts inside it.
+    assert main_text('<article><h1>Mill</h1><div class="legal">Five.</div></article>', weights) == "Mill\nFive."
+    # Pages without marks gain from what the boxes hold elsewhere.
+    assert main_text(page % ("div", "div"), weights).endswith("One.\nTwo.\nThree.\nFour.")
