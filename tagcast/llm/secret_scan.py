@@ -2,6 +2,8 @@
 
 The automaton tells where matches end. A small backward automaton per rule
 then finds where each match begins, and the rule's length limit decides.
+What follows a match and belongs to it, such as the body of a key, is read on
+from there.
 """
 
 from __future__ import annotations
@@ -19,13 +21,25 @@ from tagcast.llm.automaton import Automaton
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret. ``least`` bounds the length of ``pattern``'s last group, or of the whole match."""
+    """A kind of secret. ``least`` bounds the length of ``pattern``'s last group, or of the whole match.
+
+    ``rest`` is what a match goes on with; it never holds another match.
+    """
 
     kind: str
     pattern: str
     least: int = 0
     ignore_case: bool = False
+    rest: str = ""
+
 
+# A key up to its END line, also when quoted, escaped, indented or marked as a change. Without that line, the key
+# goes as far as its lines of base64 do, the last of which may be short.
+_GAP = r"""(?:\\+[nrt]|-(?!----)|[^A-Za-z0-9+/=\-])"""
+_KEY_BODY = rf"""(?:[A-Za-z0-9+/=\s\\"',:;&<>\#|*]|-(?!----))*+-?-----END\x20[A-Z\x20]*PRIVATE\x20KEY-----
+    |(?:\s*+[A-Z][A-Za-z]*-[A-Za-z]+:(?:[^\r\n\\-]|-(?!----))*+)*+
+    (?:{_GAP}{{0,32}}+[A-Za-z0-9+/]{{16,}}+=*+)++
+    (?:{_GAP}{{1,32}}+[A-Za-z0-9+/]{{1,15}}+(?:=++|(?=["',\x20\t]*+(?:[\r\n]|\\+[nr]|\Z))))?+"""
 
 # Matches are leftmost and do not overlap within a kind. A pattern ends with a
 # run of characters or has a fixed length, so that every match has one end.
@@ -38,7 +52,7 @@ RULES = (
     Rule("github", r"gh[pousr]_[A-Za-z0-9]+", 40),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]+", 20),
     Rule("google", r"AIza[A-Za-z0-9_-]+", 39),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", rest=_KEY_BODY),
 )
 SPANS = "array<struct<kind:string,start:long,end:long>>"
 _SPAN_LISTS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -52,6 +66,7 @@ class Scanner:
         self.ends = Automaton([(rule.pattern, rule.ignore_case) for rule in rules], search=True)
         self.starts = [Automaton([(rule.pattern, rule.ignore_case)], search=False, reverse=True) for rule in rules]
         self.exact = [re.compile(rule.pattern.encode(), re.IGNORECASE if rule.ignore_case else 0) for rule in rules]
+        self.rests = [re.compile(rule.rest.encode(), re.VERBOSE) if rule.rest else None for rule in rules]
 
     def spans(self, data: bytes) -> list[dict]:
         """Spans by start, then in the order of the rules; offsets count code points, ends are exclusive."""
@@ -62,8 +77,10 @@ class Scanner:
             start = self.starts[number].farthest(data, end, floors[number])
             if start is None:
                 continue
-            floors[number] = end
             match = self.exact[number].fullmatch(data, start, end)
+            if self.rests[number] and (rest := self.rests[number].match(data, end)):
+                end = rest.end()
+            floors[number] = end
             if len(match[match.lastindex or 0]) >= self.rules[number].least:
                 found.append((start, number, end))
         found.sort()
