@@ -41,3 +41,15 @@ def test_chances_of_all_outputs_add_up():
     model = Model(own, draw.normal(size=(3, module.WIDTH)).astype(np.float32), draw.normal(size=(3, module.WIDTH + 1)).astype(np.float32))
     total = sum(np.exp(model.log_chances([[b"a", b"c", word]])[-1]) for word in own)
     assert math.isclose(total, 1, rel_tol=1e-5)
+
+
+def test_context_tells_rare_words_of_one_ending_apart(spark):
+    """500 words of the same ending, each always after a word of its own."""
+    draw = random.Random(5)
+    pairs = [(f"k{i}", f"w{i}ing") for i in range(500)]
+    rows = [(i, " ".join(word for pair in draw.choices(pairs[i % 2::2], k=40) for word in pair)) for i in range(1500)]
+    mixed = [(2000 + i, " ".join(word for _ in range(40) for word in (draw.choice(pairs[0::2])[0], draw.choice(pairs[1::2])[1]))) for i in range(50)]
+    table = spark.createDataFrame(rows + mixed, "doc_id long, text string").coalesce(1)
+    out = score_texts(table, F.col("doc_id") < 1400, rounds=2).where("doc_id >= 1400").collect()
+    gain = lambda low, high: np.mean([(r["score"] - r["base_score"]) / r["n_tokens"] for r in out if low <= r["doc_id"] < high])
+    assert gain(1400, 2000) > gain(2000, 3000) + 0.2
