@@ -79,6 +79,10 @@ class ForecastBundle:
                     out.append(name)
         return out
 
+    def look_back_rows(self, interval: float) -> int | None:
+        """Rows that the newest row's features read, itself included, or None for the whole series."""
+        return _tail_rows(self.recipe_features(self.needed_features()), interval)
+
     def save(self, path: str) -> None:
         manifest = json.dumps(asdict(self), sort_keys=True)
         rows = SparkSession.active().createDataFrame([(manifest,)], "value string")

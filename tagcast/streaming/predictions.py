@@ -2,8 +2,8 @@
 
 Requests carry their own history, so each micro-batch is scored on its own
 rows and written as partition ``batch_id`` (replays replace, never add).
-The periodic job keeps a tail of each instance's recent resampled rows as
-versioned state, so a forecast sees enough history for its longest look-back.
+The periodic job keeps the points of each instance's recent resampled rows as
+versioned state, as many rows as the forecast's features look back on.
 """
 
 from __future__ import annotations
@@ -46,13 +46,11 @@ def start_request_scoring(spark: SparkSession, source_dir: str, schema, out_dir:
 class PeriodicForecast:
     """Every trigger: new historian points plus a stored tail, resampled, filled and scored."""
 
-    def __init__(self, out_dir: str, bundle: bundles.ForecastBundle, tags, interval_s: float = 1800,
-                 look_back_hours: int = 48):
+    def __init__(self, out_dir: str, bundle: bundles.ForecastBundle, tags, interval_s: float = 1800):
         self.out_dir = out_dir.rstrip("/")
         self.bundle = bundle
         self.tags = list(tags)
         self.interval_s = interval_s
-        self.look_back_hours = look_back_hours
 
     def _tail_schema(self, spark: SparkSession):
         return (spark.createDataFrame([], TAG_POINT_SCHEMA)
@@ -69,14 +67,27 @@ class PeriodicForecast:
         interval_min = self.interval_s / 60.0
         scored = bundles.score_latest(filled, self.bundle, interval_min)
         batches.write_batch(scored, f"{self.out_dir}/predictions", batch_id)
-        # The next batch needs all points within the look-back, and each tag's last one before it for filling.
-        online = points.where(F.col("status") == reshape.ONLINE)
-        newest = online.groupBy("instance_id").agg(F.max("time").alias("_newest"))
-        recent = F.col("time") >= F.col("_newest") - F.make_dt_interval(hours=F.lit(self.look_back_hours))
-        w = Window.partitionBy("instance_id", "tag", "_recent").orderBy(F.col("time").desc(), F.col("seq").desc())
-        keep = (online.join(newest, "instance_id").withColumn("_recent", recent).withColumn("_rn", F.row_number().over(w))
-                .where(F.col("_recent") | (F.col("_rn") == 1)).drop("_rn", "_recent", "_newest"))
-        batches.write_batch(keep, f"{self.out_dir}/tail", batch_id)
+        batches.write_batch(self._needed_later(points, wide), f"{self.out_dir}/tail", batch_id)
+
+    def _needed_later(self, points: DataFrame, wide: DataFrame) -> DataFrame:
+        """Points of the rows that features look back on, and of each tag's last row before them, for filling.
+
+        Rows count, not hours: a sparse series looks back further. Features
+        that read the whole series need all points.
+        """
+        online = points.where((F.col("status") == reshape.ONLINE) & F.col("tag").isin(self.tags))
+        rows = self.bundle.look_back_rows(self.interval_s / 60.0)
+        if rows is None:
+            return online
+        place = F.row_number().over(Window.partitionBy("instance_id").orderBy(F.col("timestamp").desc()))
+        placed = wide.withColumn("_recent", place <= rows)
+        last = [F.max(F.when(~F.col("_recent") & F.col(tag).isNotNull(), F.col("timestamp"))) for tag in self.tags]
+        bounds = placed.groupBy("instance_id").agg(
+            F.min(F.when(F.col("_recent"), F.col("timestamp"))).alias("_since"),
+            F.create_map(*[part for tag, time in zip(self.tags, last) for part in (F.lit(tag), time)]).alias("_last"))
+        before = F.col("_last")[F.col("tag")]
+        in_last = (F.col("time") >= before) & (F.col("time") < before + F.make_dt_interval(secs=F.lit(self.interval_s)))
+        return online.join(bounds, "instance_id").where((F.col("time") >= F.col("_since")) | in_last).drop("_since", "_last")
 
 
 def start_periodic(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
