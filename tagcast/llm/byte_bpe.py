@@ -26,16 +26,21 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LEAF_CHARS = 1 << 14
 ROWS_AT_ONCE = 256
 
+# The white space of Unicode.
+_BLANKS = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 # White space after a word, or the last blank of a run before a word.
-_SETTLED = re.compile(r"(?<=\S)(?=[ \t\r\n])|(?<=[ \t\r\n])(?=[ \t\r\n]\S)")
-_BLANKS = " \t\r\n"
+_SETTLED = re.compile(f"(?<=[^{_BLANKS}])(?=[{_BLANKS}])|(?<=[{_BLANKS}])(?=[{_BLANKS}][^{_BLANKS}])")
+
+
+def read_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """The tokens of a rank file, given as its bytes, with their ids."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
 
 
 class ByteBpe:
-    """Encoder and decoder for one rank file, given as its bytes."""
+    """Encoder and decoder for tokens whose ids tell in which order they are merged."""
 
-    def __init__(self, rank_file: bytes, leaf_chars: int = LEAF_CHARS):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+    def __init__(self, ranks: dict[bytes, int], leaf_chars: int = LEAF_CHARS):
         self._bpe = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._width = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         for token, rank in ranks.items():
@@ -78,26 +83,30 @@ class ByteBpe:
     @staticmethod
     def _settled_before(text: str, start: int, cut: int) -> int:
         reach = 32
-        while cut - reach > start:
-            if places := [found.start() for found in _SETTLED.finditer(text, cut - reach, cut)]:
+        while True:
+            low = max(start, cut - reach)
+            if places := [found.start() for found in _SETTLED.finditer(text, low, cut)]:
                 return places[-1]
+            if low == start:
+                return start
             reach *= 4
-        return start
 
     @staticmethod
     def _settled_after(text: str, cut: int, end: int) -> int:
         reach = 32
-        while cut + reach < end:
-            if place := _SETTLED.search(text, cut + 1, cut + reach):
+        while True:
+            high = min(end, cut + reach)
+            if place := _SETTLED.search(text, cut + 1, high):
                 return place.start()
+            if high == end:
+                return end
             reach *= 4
-        return end
 
 
 @lru_cache(maxsize=2)
 def _tokenizer(name: str) -> ByteBpe:
     with open(SparkFiles.get(name), "rb") as ranks:
-        return ByteBpe(ranks.read())
+        return ByteBpe(read_ranks(ranks.read()))
 
 
 def encode_documents(documents: DataFrame, rank_file: str, text: str = "text") -> DataFrame:

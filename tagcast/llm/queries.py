@@ -14,9 +14,12 @@ from tagcast.llm.leaks import find_leaks
 from tagcast.llm.main_text import fit_page_weights, main_text_column
 from tagcast.llm.near_copies import near_copies
 from tagcast.llm.quality import fit_quality, quality_score
+from tagcast.llm.repeats import remove_repeats
 from tagcast.llm.secret_scan import secret_spans
+from tagcast.llm.token_links import link_tokens
 from tagcast.llm.top_matches import scaled_vector, top_matches
 from tagcast.llm.toxicity import fit_toxicity, toxicity_score
+from tagcast.llm.whitening import grid_vector, whiten
 
 # A document counts as good from this score on.
 GOOD_QUALITY = 0.3
@@ -35,8 +38,12 @@ def in_fold(key: str, folds: int, number: int) -> Column:
     return F.coalesce(fold(key, folds) == number, F.lit(False))
 
 
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def rank_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return tokenizer_file("byte_bpe_50k.tiktoken")
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,3 +128,28 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = in_fold("doc_id", 7, 2)
     scored = score_texts(table(spark, data_dir, "documents"), ~held_out, columns=["doc_id"])
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how usual these links are in the corpus."""
+    linked = link_tokens(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"), columns=["doc_id"])
+    groups = F.col("links.groups")
+    return linked.select("doc_id", *(f"links.{name}" for name in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")),
+                         F.when(groups == "", "").otherwise(F.sha2(groups.cast("binary"), 256)).alias("groups_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 strongest whitened components of every vector, in 1/64 steps."""
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", grid_vector(F.col("embedding"), 64, 1_000_000).alias("vector"))
+    components = F.arrays_zip(F.col("white.parts").alias("whitened"), F.col("white.explained").alias("explained"))
+    return (whiten(vectors, 32).select("vec_id", "white.n", "white.deviation", "white.identity_error", F.posexplode(components).alias("place", "part"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error"))
+
+
+def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that stood earlier in the corpus."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    documents = table(spark, data_dir, "documents").select("doc_id", "text", size.alias("n_bytes"))
+    left = remove_repeats(documents, columns=["doc_id", "n_bytes"])
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))

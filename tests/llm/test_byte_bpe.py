@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tagcast.llm.byte_bpe import ByteBpe, encode_documents
+from tagcast.llm.byte_bpe import ByteBpe, encode_documents, read_ranks
 
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
 pytestmark = pytest.mark.skipif(not os.path.exists(RANKS), reason="TOKENIZER_DIR has no rank file")
@@ -15,7 +15,7 @@ pytestmark = pytest.mark.skipif(not os.path.exists(RANKS), reason="TOKENIZER_DIR
 @pytest.fixture(scope="module")
 def small_leaves():
     with open(RANKS, "rb") as ranks:
-        return ByteBpe(ranks.read(), leaf_chars=5)
+        return ByteBpe(read_ranks(ranks.read()), leaf_chars=5)
 
 
 def expected(bpe: ByteBpe, text: str) -> list[int]:
@@ -35,6 +35,14 @@ def test_long_runs(small_leaves, text):
     assert small_leaves.encode(text).tolist() == expected(small_leaves, text)
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", "\u2003"])
+def test_blanks_longer_than_the_library_can_match(blank):
+    with open(RANKS, "rb") as ranks:
+        bpe = ByteBpe(read_ranks(ranks.read()))
+    text = "a" + blank * 1_000_000 + "b"
+    assert bpe.decode(bpe.encode(text)) == text.encode()
+
+
 def test_documents_keep_their_rows_and_columns(spark):
     rows = [(1, "the end's here", "x"), (1, "the end's here", "x"), (None, None, "y"), (3, "", None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, Token_Ids string")
