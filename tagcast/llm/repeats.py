@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagcast.session import stage_table
@@ -32,8 +32,10 @@ PLACE_BYTES = 48
 PART_BYTES = 1 << 21
 ROWS_IN_TASK = 1_000_000
 
-# Documents without an id come after all others.
-_NO_ID = 2 ** 63 - 1
+# Documents without an id get one from here on.
+_NO_ID = 2 ** 62
+# Names of places have 48 bits, so that they pack well: places of one name by chance only cost a comparison.
+_PLACE_SHIFT = np.uint64(16)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_NAMES = np.random.default_rng(1).integers(0, 2 ** 63, 256, dtype=np.uint64)
 
@@ -105,7 +107,7 @@ def _stretches(data: np.ndarray, lengths: np.ndarray) -> tuple[tuple[np.ndarray,
     first, last, chosen = first[new], last[new], chosen[new]
     shape = ((chosen - first) * MATCH_BYTES + last - first).astype(np.uint64)
     names = _chained(_chained(runs[first], runs[last]), shape)
-    return ((text[first], places_in_text[first], last - first, places[chosen].view(np.int64), names.view(np.int64)),
+    return ((text[first], places_in_text[first], last - first, (places[chosen] >> _PLACE_SHIFT).view(np.int64), names.view(np.int64)),
             (text[own_first], places_in_text[own_first], own_end - own_first - 1))
 
 
@@ -127,9 +129,9 @@ def _read_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         nothing = pa.nulls(len(own_text), pa.int64())
         text = np.r_[text, own_text]
         yield pa.RecordBatch.from_arrays(
-            [rows.column("row").take(text), rows.column("id").take(text), pa.array(np.r_[at, own_at], pa.int32()), pa.array(np.r_[more, own_more], pa.int32()),
+            [rows.column("id").take(text), rows.column("print").take(text), pa.array(np.r_[at, own_at], pa.int32()), pa.array(np.r_[more, own_more], pa.int32()),
              pa.concat_arrays([pa.array(place, pa.int64()), nothing]), pa.concat_arrays([pa.array(name, pa.int64()), nothing])],
-            names=["row", "id", "at", "more", "place", "name"])
+            names=["id", "print", "at", "more", "place", "name"])
 
 
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +153,7 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     shared = np.add.reduceat(new_name, np.flatnonzero(new_place), dtype=np.int64) > 1
     shared[[0, -1]] = True
     kept = repeated | shared[np.cumsum(new_place) - 1]
-    found = table.select(["row", "at", "more"]).take(order[kept]).append_column("repeated", pa.array(repeated[kept]))
+    found = table.select(["id", "print", "at", "more"]).take(order[kept]).append_column("repeated", pa.array(repeated[kept]))
     yield from found.to_batches()
 
 
@@ -163,8 +165,8 @@ def _name_open_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         at, more = (stretches.flatten().field(number).to_numpy() for number in (0, 1))
         starts, text = _numbers(at, more + 1), np.repeat(text, more + 1)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(names[begins[text] + starts].view(np.int64)), rows.column("id").take(text), rows.column("row").take(text), pa.array(starts, pa.int32())],
-            names=["run", "id", "row", "at"])
+            [pa.array(names[begins[text] + starts].view(np.int64)), rows.column("id").take(text), rows.column("print").take(text), pa.array(starts, pa.int32())],
+            names=["run", "id", "print", "at"])
 
 
 def _without(data: pa.Array, starts: pa.Array) -> pa.Array:
@@ -185,8 +187,8 @@ def _without(data: pa.Array, starts: pa.Array) -> pa.Array:
     return pa.array(result, pa.struct([("kept", pa.binary()), ("removed", pa.list_(span))]))
 
 
-def _by_row(starts: DataFrame, name: str) -> DataFrame:
-    return starts.groupBy("row").agg(F.collect_list(F.struct("at", "more")).alias(name))
+def _by_document(starts: DataFrame, name: str) -> DataFrame:
+    return starts.groupBy("id", "print").agg(F.collect_list(F.struct("at", "more")).alias(name))
 
 
 def remove_repeats(documents: DataFrame, text: str = "text", columns: list[str] | None = None) -> DataFrame:
@@ -196,30 +198,31 @@ def remove_repeats(documents: DataFrame, text: str = "text", columns: list[str]
     earlier: in a document with a smaller ``doc_id``, or before in the same
     one. ``kept`` has the other bytes, ``removed`` the spans of those that
     went. Runs are judged on the texts as given. Null texts count as empty.
-    Of documents with the same id, or without one, none is earlier than
-    another; those without one come last. Runs are told apart by 64-bit
-    hashes. Columns of the two names are replaced.
+    Of documents with the same id, none is earlier than another. Those without
+    one come last, in an order of their own; equal ones of them stay. Runs are
+    told apart by 64-bit hashes. Columns of the two names are replaced.
     """
     spark = documents.sparkSession
-    key = F.xxhash64("doc_id", text)
-    texts = documents.select(key.alias("row"), F.coalesce("doc_id", F.lit(_NO_ID)).cast("long").alias("id"), F.col(text).cast("binary").alias("data"))
-    found = stage_table(texts.mapInArrow(_read_stretches, "row long, id long, at int, more int, place long, name long"), "stretches")
+    # A document is known by its id and, as ids may repeat, a short hash of its text.
+    own_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID) + F.shiftrightunsigned(F.xxhash64(text), 2)).alias("id")
+    print_ = F.hash(text).alias("print")
+    texts = documents.select(own_id, print_, F.col(text).cast("binary").alias("data"))
+    found = stage_table(texts.mapInArrow(_read_stretches, "id long, print int, at int, more int, place long, name long"), "stretches")
     stretches = found.where("place IS NOT NULL")
     ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), stretches.count() // ROWS_IN_TASK)
     compared = stage_table(stretches.repartitionByRange(ranges, "place", "name", "id")
-                           .mapInArrow(_compare_neighbours, "row long, at int, more int, repeated boolean"), "compared-stretches")
+                           .mapInArrow(_compare_neighbours, "id long, print int, at int, more int, repeated boolean"), "compared-stretches")
 
-    shared: Column = ~F.col("repeated")
-    runs = stage_table(texts.join(_by_row(compared.where(shared), "stretches"), "row")
-                       .mapInArrow(_name_open_runs, "run long, id long, row long, at int"), "runs")
+    runs = stage_table(texts.join(_by_document(compared.where(~F.col("repeated")), "stretches"), ["id", "print"])
+                       .mapInArrow(_name_open_runs, "run long, id long, print int, at int"), "runs")
     earliest = runs.groupBy("run").agg(F.min("id").alias("earliest"), F.max("id").alias("latest")).where("earliest < latest")
-    late = runs.join(earliest, "run").where("id > earliest").select("row", "at", F.lit(0).alias("more"))
+    late = runs.join(earliest, "run").where("id > earliest").select("id", "print", "at", F.lit(0).alias("more"))
 
-    repeated = found.where("place IS NULL").select("row", "at", "more").unionByName(
-        compared.where("repeated").select("row", "at", "more")).unionByName(late)
+    repeated = found.where("place IS NULL").select("id", "print", "at", "more").unionByName(
+        compared.where("repeated").select("id", "print", "at", "more")).unionByName(late)
     without = F.arrow_udf(_without, "struct<kept:binary,removed:array<struct<start:int,end:int>>>")
     kept = documents.drop("kept", "removed")
     names = columns or kept.columns
-    return (kept.select(F.struct(*names).alias("document"), F.col(text).cast("binary").alias("data"), key.alias("row"))
-            .join(_by_row(repeated, "starts"), "row", "left")
+    return (kept.select(F.struct(*names).alias("document"), F.col(text).cast("binary").alias("data"), own_id, print_)
+            .join(_by_document(repeated, "starts"), ["id", "print"], "left")
             .select("document", without("data", "starts").alias("found")).select("document.*", "found.*"))
