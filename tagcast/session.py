@@ -83,10 +83,13 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
 
     Unlike a checkpoint, the copy is compressed and its readers prune columns
     and know its size. Like checkpoint files, it stays until the folder is
-    emptied.
+    emptied. The shuffles behind it are no longer needed: Spark deletes them
+    once the driver has collected its garbage, which is asked for here, as a
+    mostly idle driver may not do so for long.
     """
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
