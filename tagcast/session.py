@@ -20,6 +20,9 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Whether Spark deletes the shuffle files of a query when it has ended.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, app_name: str = "tagcast",
                   shuffle_partitions: int | None = None,
@@ -83,14 +86,16 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
 
     Unlike a checkpoint, the copy is compressed and its readers prune columns
     and know its size. Like checkpoint files, it stays until the folder is
-    emptied. The shuffles behind it are no longer needed: Spark deletes them
-    once the driver has collected its garbage, which is asked for here, as a
-    mostly idle driver may not do so for long.
+    emptied. The shuffles behind it are deleted as soon as it is written.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def materialize(df):
