@@ -10,7 +10,7 @@ distance from the start, wherever they stand.
    hashes and sorted by place, name and document. One that equals the stretch
    before it repeats as a whole.
 2. Different stretches around equal places may still share some runs. Only
-   there is every run named and compared with the earliest of its name.
+   there is every run named, sorted and compared with the one before it.
 3. Runs that repeat within one document are found where it is read.
 """
 
@@ -134,27 +134,57 @@ def _read_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             names=["id", "print", "at", "more", "place", "name"])
 
 
-def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sorted_range(batches: Iterator[pa.RecordBatch], keys: list[str]) -> tuple[pa.Table, list[np.ndarray]] | None:
+    """The rows of a task sorted by ``keys``, and these columns; nothing if there are none."""
+    parts = [batch for batch in batches if batch.num_rows]
+    if not parts:
+        return None
+    table = pa.Table.from_batches(parts)
+    columns = [table[key].to_numpy() for key in keys]
+    order = np.lexsort(columns[::-1])
+    return table.take(order), [column[order] for column in columns]
+
+
+def _compare_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of one range of the sorted stretches: those that repeat, and those that may share runs with others.
 
     Stretches of the first and last place may go on in the neighbouring
     ranges, so they are always left to the comparison by runs.
     """
-    parts = [batch for batch in batches if batch.num_rows]
-    if not parts:
+    found = _sorted_range(batches, ["place", "name", "id"])
+    if not found:
         return
-    table = pa.Table.from_batches(parts)
-    place, name, ids = (table[column].to_numpy() for column in ("place", "name", "id"))
-    order = np.lexsort((ids, name, place))
-    place, name, ids = place[order], name[order], ids[order]
+    table, (place, name, ids) = found
     new_place = np.r_[True, place[1:] != place[:-1]]
     new_name = new_place | np.r_[True, name[1:] != name[:-1]]
     repeated = ids > ids[np.flatnonzero(new_name)][np.cumsum(new_name) - 1]
     shared = np.add.reduceat(new_name, np.flatnonzero(new_place), dtype=np.int64) > 1
     shared[[0, -1]] = True
     kept = repeated | shared[np.cumsum(new_place) - 1]
-    found = table.select(["id", "print", "at", "more"]).take(order[kept]).append_column("repeated", pa.array(repeated[kept]))
-    yield from found.to_batches()
+    yield from table.select(["id", "print", "at", "more"]).append_column("repeated", pa.array(repeated)).filter(pa.array(kept)).to_batches()
+
+
+def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of one range of the sorted runs: those with an equal one before them, without ``run``.
+
+    The earliest of the first and the last name keep their ``run``, as equal
+    ones may stand in the neighbouring ranges.
+    """
+    found = _sorted_range(batches, ["run", "id"])
+    if not found:
+        return
+    table, (run, ids) = found
+    new = np.r_[True, run[1:] != run[:-1]]
+    repeated = ids > ids[np.flatnonzero(new)][np.cumsum(new) - 1]
+    open_ = ~repeated & ((run == run[0]) | (run == run[-1]))
+    names = pa.array(run, mask=repeated)
+    yield from table.select(["id", "print", "at"]).append_column("run", names).filter(pa.array(repeated | open_)).to_batches()
+
+
+def _in_ranges(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal stored rows out by ranges of the keys that one task can hold each."""
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(max(least, rows.count() // ROWS_IN_TASK), *keys)
 
 
 def _name_open_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,21 +232,22 @@ def remove_repeats(documents: DataFrame, text: str = "text", columns: list[str]
     one come last, in an order of their own; equal ones of them stay. Runs are
     told apart by 64-bit hashes. Columns of the two names are replaced.
     """
-    spark = documents.sparkSession
     # A document is known by its id and, as ids may repeat, a short hash of its text.
     own_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID) + F.shiftrightunsigned(F.xxhash64(text), 2)).alias("id")
     print_ = F.hash(text).alias("print")
     texts = documents.select(own_id, print_, F.col(text).cast("binary").alias("data"))
     found = stage_table(texts.mapInArrow(_read_stretches, "id long, print int, at int, more int, place long, name long"), "stretches")
     stretches = found.where("place IS NOT NULL")
-    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), stretches.count() // ROWS_IN_TASK)
-    compared = stage_table(stretches.repartitionByRange(ranges, "place", "name", "id")
-                           .mapInArrow(_compare_neighbours, "id long, print int, at int, more int, repeated boolean"), "compared-stretches")
+    compared = stage_table(_in_ranges(stretches, "place", "name", "id").mapInArrow(_compare_stretches, "id long, print int, at int, more int, repeated boolean"),
+                           "compared-stretches")
 
     runs = stage_table(texts.join(_by_document(compared.where(~F.col("repeated")), "stretches"), ["id", "print"])
                        .mapInArrow(_name_open_runs, "run long, id long, print int, at int"), "runs")
-    earliest = runs.groupBy("run").agg(F.min("id").alias("earliest"), F.max("id").alias("latest")).where("earliest < latest")
-    late = runs.join(earliest, "run").where("id > earliest").select("id", "print", "at", F.lit(0).alias("more"))
+    compared_runs = stage_table(_in_ranges(runs, "run", "id").mapInArrow(_compare_runs, "id long, print int, at int, run long"), "compared-runs")
+    # Two names for each range at most.
+    open_ = compared_runs.where("run IS NOT NULL")
+    late = compared_runs.where("run IS NULL").drop("run").unionByName(
+        open_.join(open_.groupBy("run").agg(F.min("id").alias("earliest")), "run").where("id > earliest").select("id", "print", "at")).withColumn("more", F.lit(0))
 
     repeated = found.where("place IS NULL").select("id", "print", "at", "more").unionByName(
         compared.where("repeated").select("id", "print", "at", "more")).unionByName(late)
