@@ -1,8 +1,8 @@
 """Forecaster bundles: the feature recipe, per-target scaling and models, saved together.
 
 A bundle directory holds a ``manifest`` (JSON text: recipe name, interval, horizon,
-targets, selected features, scaling statistics, metrics) and one MLlib model
-folder per target. Bundles are loaded once per job and applied with
+targets, selected features, scaling statistics, metrics), one folder of trees per
+target and the clip bounds of every instance. Bundles are loaded once per job and applied with
 ``score``, which rebuilds features by the stored recipe, so training and
 scoring always see the same columns.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tagcast.functions.sql import q
 from tagcast.operators import features as feats
+from tagcast.operators.trees import TreeModel, predicted
 from tagcast.schemas import LEGACY_MEASUREMENTS, SENSOR_MEASUREMENTS
 
 RECIPES = {
@@ -29,7 +30,7 @@ RECIPE_INPUTS = {"adaptive": SENSOR_MEASUREMENTS, "fixed": LEGACY_MEASUREMENTS}
 
 @dataclass
 class TargetModel:
-    """One target's model: linear coefficients or a saved MLlib model, on scaled inputs.
+    """One target's model: linear coefficients or saved trees, on scaled inputs.
 
     Scaling is ``(x - center) / scale`` per feature (identity when absent).
     """
@@ -83,7 +84,10 @@ class ForecastBundle:
         """Rows that the newest row's features read, itself included, or None for the whole series."""
         return _tail_rows(self.recipe_features(self.needed_features()), interval)
 
-    def save(self, path: str) -> None:
+    def save(self, path: str, clip_bounds: DataFrame | None = None) -> None:
+        """Write the manifest and, if given, the bounds that training clipped each instance's values to."""
+        if clip_bounds is not None:
+            clip_bounds.write.mode("overwrite").parquet(f"{path.rstrip('/')}/clip_bounds")
         manifest = json.dumps(asdict(self), sort_keys=True)
         rows = SparkSession.active().createDataFrame([(manifest,)], "value string")
         rows.coalesce(1).write.mode("overwrite").text(f"{path.rstrip('/')}/manifest")
@@ -95,12 +99,17 @@ class ForecastBundle:
         return ForecastBundle(**raw)
 
 
+def saved_clip_bounds(spark: SparkSession, path: str) -> DataFrame:
+    """The clip bounds saved with a bundle; ``clean_series`` takes them, so that new rows are clipped as those in training."""
+    return spark.read.parquet(f"{path.rstrip('/')}/clip_bounds")
+
+
 def score_rows(rows: DataFrame, bundle: ForecastBundle, keys: Sequence[str] = ("instance_id",),
                time_col: str = "timestamp") -> DataFrame:
     """One row per input row and target: ``(keys..., target, timestamp, prediction)``.
 
-    Linear targets score as one column expression; MLlib targets run their
-    saved model on rows whose inputs are all present (others get null).
+    Linear targets score as one column expression; others run their saved
+    trees. Rows that lack an input get null.
     """
     parts = []
     for t in bundle.targets:
@@ -110,28 +119,17 @@ def score_rows(rows: DataFrame, bundle: ForecastBundle, keys: Sequence[str] = ("
             parts.append(rows.selectExpr(*[q(k) for k in keys], f"'{t.target}' AS target", q(time_col),
                                          f"CAST({expr} AS DOUBLE) AS prediction"))
         else:
-            parts.append(_score_mllib(rows, t, keys, time_col))
+            parts.append(_score_trees(rows, t, keys, time_col))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
-def _score_mllib(rows: DataFrame, t: TargetModel, keys: Sequence[str], time_col: str) -> DataFrame:
-    from pyspark.ml import PipelineModel
-    from pyspark.ml.feature import VectorAssembler
-
-    model = PipelineModel.load(t.model_path)
-    scaled = rows.selectExpr(*[q(k) for k in keys], q(time_col),
-                             *[f"{t.scaled(n)} AS {q(n)}" for n in t.features])
-    complete = " AND ".join(f"{q(n)} IS NOT NULL" for n in t.features) or "true"
-    ready = scaled.where(complete)
-    missing = scaled.where(f"NOT ({complete})").select(*keys, time_col).withColumn(
-        "prediction", F.lit(None).cast("double"))
-    assembled = VectorAssembler(inputCols=t.features, outputCol="features").transform(ready)
-    scored = model.transform(assembled).select(*keys, time_col, F.col("prediction").cast("double"))
-    return scored.unionByName(missing).withColumn("target", F.lit(t.target)).select(
-        *keys, "target", time_col, "prediction")
+def _score_trees(rows: DataFrame, t: TargetModel, keys: Sequence[str], time_col: str) -> DataFrame:
+    model = TreeModel.load(rows.sparkSession, t.model_path)
+    inputs = F.array(*(F.expr(t.scaled(name)) for name in t.features))
+    return rows.select(*keys, F.lit(t.target).alias("target"), time_col, predicted(model, inputs).alias("prediction"))
 
 
 def _tail_rows(recipe: Sequence[feats.Feature], interval: float | DataFrame) -> int | None:

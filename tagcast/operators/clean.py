@@ -26,15 +26,15 @@ def _stat(name: str, kind: str) -> str:
     return f"_{kind}__{name}"
 
 
-def clip_iqr(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("instance_id",),
-             fence: float = IQR_FENCE, approx_accuracy: int | None = None) -> DataFrame:
-    """Clip each column to ``[Q1 - fence*IQR, Q3 + fence*IQR]`` per key.
+def iqr_bounds(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("instance_id",),
+               fence: float = IQR_FENCE, approx_accuracy: int | None = None) -> DataFrame:
+    """One row per key with an array ``[Q1 - fence*IQR, Q3 + fence*IQR]`` for each column.
 
     Quartiles are exact linear quantiles of the non-null values (position
     q(n-1) in sorted order). With ``approx_accuracy`` they come from
     ``percentile_approx`` instead, whose memory per group is bounded by the
     accuracy rather than by the number of distinct values; its rank error is
-    at most ``n / approx_accuracy``. Nulls stay null; output columns are doubles.
+    at most ``n / approx_accuracy``.
     """
     aggs = []
     for c in columns:
@@ -43,26 +43,30 @@ def clip_iqr(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("inst
             quart = f"percentile_approx({value}, array(0.25D, 0.75D), {int(approx_accuracy)})"
         else:
             quart = f"percentile({value}, array(0.25D, 0.75D))"
-        aggs.append(F.expr(f"{quart} AS {q(_stat(c, 'q'))}"))
-    stats = df.groupBy(*keys).agg(*aggs)
-    bounds = [q(k) for k in keys]
-    for c in columns:
-        q1 = f"CAST({q(_stat(c, 'q'))}[0] AS DOUBLE)"
-        q3 = f"CAST({q(_stat(c, 'q'))}[1] AS DOUBLE)"
-        bounds += [f"{q1} - {fence}D * ({q3} - {q1}) AS {q(_stat(c, 'lo'))}",
-                   f"{q3} + {fence}D * ({q3} - {q1}) AS {q(_stat(c, 'hi'))}"]
-    stats = stats.selectExpr(*bounds)
-    joined = df.join(stats, list(keys), "left")
+        aggs.append(F.expr(f"CAST({quart} AS ARRAY<DOUBLE>) AS {q(c)}"))
+    reach = [f"array({q(c)}[0] - {fence}D * ({q(c)}[1] - {q(c)}[0]), {q(c)}[1] + {fence}D * ({q(c)}[1] - {q(c)}[0])) AS {q(c)}" for c in columns]
+    return df.groupBy(*keys).agg(*aggs).selectExpr(*[q(k) for k in keys], *reach)
+
+
+def clip_to(df: DataFrame, bounds: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("instance_id",)) -> DataFrame:
+    """Clip each column to its key's bounds, as :func:`iqr_bounds` gives them. Nulls stay null; output columns are doubles."""
+    joined = df.join(bounds.select(*keys, *(F.col(q(c)).alias(_stat(c, "bounds")) for c in columns)), list(keys), "left")
     out = []
     for name in df.columns:
         if name in columns:
-            value = f"CAST({q(name)} AS DOUBLE)"
-            out.append(f"{clip_sql(value, q(_stat(name, 'lo')), q(_stat(name, 'hi')))} AS {q(name)}")
+            reach = q(_stat(name, "bounds"))
+            out.append(f"{clip_sql(f'CAST({q(name)} AS DOUBLE)', f'{reach}[0]', f'{reach}[1]')} AS {q(name)}")
         else:
             out.append(q(name))
     return joined.selectExpr(*out)
 
 
+def clip_iqr(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("instance_id",),
+             fence: float = IQR_FENCE, approx_accuracy: int | None = None) -> DataFrame:
+    """Clip each column to the fences of :func:`iqr_bounds` of its own rows."""
+    return clip_to(df, iqr_bounds(df, columns, keys, fence, approx_accuracy), columns, keys)
+
+
 def clip_sigma(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("instance_id",),
                fence: float = SIGMA_FENCE) -> DataFrame:
     """Clip each column to mean +- fence sample deviations, only where the deviation is positive."""
@@ -126,9 +130,11 @@ def forward_back_fill(df: DataFrame, columns: Sequence[str], keys: Sequence[str]
 
 
 def clean_series(readings: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("instance_id",),
-                 method: str = "iqr", time_col: str = "timestamp") -> DataFrame:
-    """Clip outliers (``iqr`` or ``sigma``), then interpolate and fill gaps."""
-    if method == "iqr":
+                 method: str = "iqr", time_col: str = "timestamp", bounds: DataFrame | None = None) -> DataFrame:
+    """Clip outliers (``iqr`` or ``sigma``, or to given ``bounds``), then interpolate and fill gaps."""
+    if bounds is not None:
+        clipped = clip_to(readings, bounds, columns, keys)
+    elif method == "iqr":
         clipped = clip_iqr(readings, columns, keys)
     elif method == "sigma":
         clipped = clip_sigma(readings, columns, keys)

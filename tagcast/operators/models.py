@@ -1,59 +1,44 @@
-"""Forecaster training with MLlib: training frames, robust scaling, boosted and
-forest presets, feature selection, time-ordered grid search, early-stopped
-refits, family selection and hold-out metrics.
+"""Forecaster training: training frames, robust scaling, boosted and forest
+presets, feature selection, time-ordered grid search, early-stopped refits,
+family selection and hold-out metrics.
 
 One model per target is trained on rows pooled over all instances; the
-training frame is checkpointed once and every fit reads it. Only model
-metadata (importances, per-iteration losses, metrics rows) reaches the
-driver.
+training frame is checkpointed once and every fit reads it. A fit reads at most
+``trees.FIT_ROWS`` rows; metrics and scores cover all rows.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import product
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagcast.functions.sql import q
 from tagcast.operators import features as feats
 from tagcast.operators import monitor, sequences, series, splits
+from tagcast.operators.trees import FitRows, TreeModel, TreeSettings, fit_trees, predicted, run_fits
 from tagcast.session import materialize
 
-SEED = 42
+log = logging.getLogger(__name__)
 FAMILIES = ["catboost", "xgboost", "lightgbm", "rf", "sequence"]
 
-# Family presets. MLlib's boosted trees have no L1/L2 leaf penalties and no
-# leaf-count cap; those settings are carried as metadata. Leaf penalties damp
-# leaves fitted on few rows, so presets that declare one require at least
-# LEAF_PENALTY_MIN_ROWS rows per leaf instead (without it, 500 trees of depth
-# 6 fit a few hundred training rows almost exactly and lose to the mean on
-# held-out rows).
-LEAF_PENALTY_MIN_ROWS = 20
 PRESETS = {
-    "catboost": {"kind": "gbt", "maxIter": 500, "maxDepth": 6, "stepSize": 0.05, "maxBins": 128, "l2": 3.0,
-                 "minInstancesPerNode": LEAF_PENALTY_MIN_ROWS},
-    "xgboost": {"kind": "gbt", "maxIter": 400, "maxDepth": 5, "stepSize": 0.05, "subsamplingRate": 0.9,
-                "featureSubsetStrategy": "0.9", "l1": 0.1, "l2": 1.0, "minInstancesPerNode": LEAF_PENALTY_MIN_ROWS},
-    "lightgbm": {"kind": "gbt", "maxIter": 400, "maxDepth": 5, "stepSize": 0.05, "subsamplingRate": 0.9,
-                 "featureSubsetStrategy": "0.9", "minInstancesPerNode": 20, "maxLeaves": 50},
-    "rf": {"kind": "rf", "numTrees": 400, "maxDepth": 12, "minInstancesPerNode": 2,
-           "featureSubsetStrategy": "sqrt"},
+    "catboost": TreeSettings(trees=500, depth=6, l2=3.0),
+    "xgboost": TreeSettings(trees=400, depth=5, l1=0.1, l2=1.0, row_share=0.9, column_share=0.9),
+    "lightgbm": TreeSettings(trees=400, depth=5, l2=0.0, row_share=0.9, column_share=0.9, least_rows=20, most_leaves=50),
+    "rf": TreeSettings(trees=400, depth=12, l2=0.0, rows_to_split=5, least_rows=2, forest=True),
 }
-SEQUENCE_PRESET = {"kind": "rf", "numTrees": 100, "maxDepth": 8, "featureSubsetStrategy": "onethird"}
-SELECTION_PRESET = {"kind": "gbt", "maxIter": 50, "maxDepth": 6, "stepSize": 0.1, "maxBins": 128}
+SEQUENCE_PRESET = TreeSettings(trees=100, depth=8, l2=0.0, forest=True)
+SELECTION_PRESET = TreeSettings(trees=50, depth=6, rate=0.1, l2=3.0)
 
 # The default model's search grid, last axis fastest.
 DEFAULT_GRID = {"depth": [5, 6, 7], "learning_rate": [0.03, 0.05, 0.1], "trees": [400, 500], "l2": [3.0, 5.0]}
 EARLY_STOP_ROUNDS = 50
-_META = {"kind", "l1", "l2", "maxLeaves"}
 
 
 def normalise_family(name: str) -> str:
@@ -62,15 +47,6 @@ def normalise_family(name: str) -> str:
     return "lightgbm" if lowered == "lightboost" else lowered
 
 
-def estimator(preset: dict, label: str, features_col: str = "features", **overrides):
-    """An MLlib regressor for a preset; ``overrides`` replace preset settings."""
-    settings = {**preset, **overrides}
-    kind = settings.get("kind", "gbt")
-    params = {k: v for k, v in settings.items() if k not in _META}
-    cls = GBTRegressor if kind == "gbt" else RandomForestRegressor
-    return cls(featuresCol=features_col, labelCol=label, seed=SEED, **params)
-
-
 def label_name(target: str, steps: int) -> str:
     return f"{target}_lead{steps}steps"
 
@@ -85,17 +61,20 @@ def training_frame(cleaned: DataFrame, interval: float | DataFrame, targets: Seq
     positions and the 70/15/15 split are taken over the remaining rows. The
     frame is checkpointed: every fit reads it.
     """
-    featured = feats.build_features(cleaned, recipe, interval, keys)
+    return labelled_frame(feats.build_features(cleaned, recipe, interval, keys), targets, horizon, keys, horizons, label_names)
+
+
+def labelled_frame(featured: DataFrame, targets: Sequence[str], horizon: int, keys: Sequence[str] = ("instance_id",),
+                   horizons: dict[str, int] | None = None, label_names: dict[str, str] | None = None) -> DataFrame:
+    """The training frame of rows that have their features."""
     positioned = series.with_positions(featured, keys)
     labelled = positioned
-    names = []
     for t in targets:
         steps = (horizons or {}).get(t, horizon)
         name = (label_names or {}).get(t, label_name(t, steps))
         labelled = sequences.with_label(labelled, t, steps, keys, label=name)
-        names.append(name)
     complete = labelled.drop(series.POS, series.COUNT).na.drop("any")
-    split = splits.chronological_split(series.with_positions(complete, keys))
+    split = splits.chronological_split(series.with_positions(complete, keys)).drop(series.POS, series.COUNT)
     return materialize(split)
 
 
@@ -128,130 +107,128 @@ class Scaler:
         return df.selectExpr(*[scaled.get(c, q(c)) for c in df.columns])
 
 
-def assemble(df: DataFrame, columns: Sequence[str], output: str = "features") -> DataFrame:
-    return VectorAssembler(inputCols=list(columns), outputCol=output, handleInvalid="keep").transform(df)
-
-
 def split_metrics(predictions: DataFrame, label: str, by: Sequence[str] = ("split",)) -> DataFrame:
     """Per split: rows, RMSE, MAE and R² of ``prediction`` against the label."""
     metrics = monitor.regression_metrics(predictions, list(by), "prediction", label)
     return metrics.withColumnRenamed("n", "n_rows")
 
 
-def fit_family(family: str, train: DataFrame, label: str, **overrides):
-    preset = PRESETS[normalise_family(family)]
-    return estimator(preset, label, **overrides).fit(train)
+def fit(frame: DataFrame, feature_cols: Sequence[str], label: str, settings: TreeSettings) -> TreeModel:
+    """Fit an ensemble on the 'train' rows."""
+    rows = FitRows.of(frame.where(F.col("split") == "train"), feature_cols, [label])
+    return run_fits(frame.sparkSession, [lambda: fit_trees(rows.inputs, rows.other[label], settings)])[0][0]
+
+
+def score(frame: DataFrame, feature_cols: Sequence[str], model: TreeModel) -> DataFrame:
+    """Add ``prediction`` to every row."""
+    return frame.withColumn("prediction", predicted(model, F.array(*(F.col(q(c)).cast("double") for c in feature_cols))))
 
 
 def fit_and_score(frame: DataFrame, feature_cols: Sequence[str], target: str, label: str, family: str,
-                  **overrides) -> tuple[object, DataFrame]:
-    """Fit a preset on 'train' rows and score every split."""
-    rows = assemble(frame, feature_cols).select("instance_id", "timestamp", "split", "features",
-                                               F.col(label).alias(label))
-    model = fit_family(family, rows.where(F.col("split") == "train"), label, **overrides)
-    metrics = split_metrics(model.transform(rows), label).select(
-        F.lit(target).alias("target"), "split", F.col("n_rows").cast("bigint").alias("n_rows"), "rmse", "mae", "r2")
-    return model, metrics
+                  **overrides) -> tuple[TreeModel, DataFrame]:
+    """Fit a preset, with changed settings if given, on 'train' rows and measure it on every split."""
+    model = fit(frame, feature_cols, label, replace(PRESETS[normalise_family(family)], **overrides))
+    metrics = split_metrics(score(frame, feature_cols, model), label)
+    return model, metrics.select(F.lit(target).alias("target"), "split", F.col("n_rows").cast("bigint").alias("n_rows"), "rmse", "mae", "r2")
 
 
 def feature_importances(frame: DataFrame, feature_cols: Sequence[str], target: str, label: str) -> DataFrame:
-    """Importances from a boosted ensemble on train rows; selected at or above the mean."""
-    rows = assemble(frame.where(F.col("split") == "train"), feature_cols)
-    model = estimator(SELECTION_PRESET, label).fit(rows)
-    values = [float(v) for v in model.featureImportances.toArray()]
-    mean = sum(values) / len(values) if values else 0.0
-    spark = frame.sparkSession
-    data = [(target, name, imp, imp >= mean) for name, imp in zip(feature_cols, values)]
-    return spark.createDataFrame(data, "target string, feature string, importance double, selected boolean")
+    """Each input's share of what the splits of a boosted ensemble gained; selected at or above the mean."""
+    gains = fit(frame, feature_cols, label, SELECTION_PRESET).importances
+    values = (gains / (gains.sum() or 1.0)).tolist()
+    mean = sum(values) / len(values)
+    data = [(target, name, value, value >= mean) for name, value in zip(feature_cols, values)]
+    return frame.sparkSession.createDataFrame(data, "target string, feature string, importance double, selected boolean")
 
 
 def grid_points(grid: dict | None = None) -> list[dict]:
     grid = grid or DEFAULT_GRID
-    names = list(grid)
-    return [dict(zip(names, combo)) for combo in product(*[grid[n] for n in names])]
+    return [dict(zip(grid, combination)) for combination in product(*grid.values())]
+
+
+def point_settings(point: dict | None) -> TreeSettings:
+    """The default model's settings, changed to those of a grid point."""
+    if point is None:
+        return PRESETS["catboost"]
+    return replace(PRESETS["catboost"], depth=int(point["depth"]), rate=float(point["learning_rate"]), trees=int(point["trees"]), l2=float(point["l2"]))
+
+
+def _fold_errors(frame: DataFrame, feature_cols: Sequence[str], label: str, points: list[dict], n_folds: int) -> list[float]:
+    """Mean squared error of every grid point, averaged over expanding folds of the 'train' rows.
+
+    One fit serves all tree counts, as it is measured after every tree.
+    """
+    positioned = series.with_positions(frame.where(F.col("split") == "train"))
+    rows = FitRows.of(positioned.withColumn("_roles", splits.fold_roles(n_folds)), feature_cols, [label, "_roles"])
+    most = max(point["trees"] for point in points)
+    shape = lambda point: (point["depth"], point["learning_rate"], point["l2"])
+    jobs = [(shape(point), fold) for point in {shape(p): p for p in points}.values() for fold in range(n_folds)]
+    settings = {shape(point): replace(point_settings(point), trees=int(most)) for point in points}
+
+    def fit_fold(job: tuple) -> tuple[TreeModel, list[float]]:
+        roles, labels = rows.other["_roles"][:, job[1]], rows.other[label]
+        train, test = roles == "train", roles == "test"
+        return fit_trees(rows.inputs[train], labels[train], settings[job[0]], (rows.inputs[test], labels[test]))
+
+    fits = run_fits(frame.sparkSession, [lambda job=job: fit_fold(job) for job in jobs])
+    errors = {job: found for job, (_, found) in zip(jobs, fits)}
+    return [float(np.mean([errors[shape(point), fold][int(point["trees"]) - 1] for fold in range(n_folds)])) for point in points]
 
 
 def grid_search(frame: DataFrame, feature_cols: Sequence[str], target: str, label: str, grid: dict | None = None,
-                n_folds: int = 3, parallelism: int = 4) -> tuple[DataFrame, dict | None]:
-    """Mean MSE over expanding time folds for every grid point; the lowest wins.
+                n_folds: int = 3) -> tuple[DataFrame, TreeSettings]:
+    """Score every grid point over expanding time folds; the lowest error wins, ties go to the lower point.
 
     Folds are built per instance on its 'train' rows and pooled, so no fold
-    trains on a row later than one it tests. One fit per (depth, learning
-    rate, fold) serves every tree count through ``evaluateEachIteration``.
-    The L2 axis has no MLlib counterpart, so its points share results and
-    ties go to the lower point. Returns the score rows and the winner.
+    trains on a row later than one it tests. If the search fails, no point is
+    chosen and the default settings are returned.
     """
     points = grid_points(grid)
-    train = frame.where(F.col("split") == "train").drop(series.POS, series.COUNT)
-    folds = splits.time_series_folds(series.with_positions(train), n_folds)
-    folds = materialize(assemble(folds, feature_cols).select("fold", "role", "features", label))
-    max_trees = max(p["trees"] for p in points)
-    shapes = sorted({(p["depth"], p["learning_rate"]) for p in points})
-
-    def run(shape_fold):
-        (depth, rate), fold = shape_fold
-        part = folds.where(F.col("fold") == fold)
-        model = estimator(PRESETS["catboost"], label, maxDepth=depth, stepSize=rate, maxIter=max_trees).fit(
-            part.where(F.col("role") == "train"))
-        losses = model.evaluateEachIteration(part.where(F.col("role") == "test"), "squared")
-        return (depth, rate, fold), list(losses)
-
-    jobs = [(shape, fold) for shape in shapes for fold in range(n_folds)]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        losses = dict(pool.map(run, jobs))
-    rows = []
-    for i, p in enumerate(points):
-        per_fold = [losses[(p["depth"], p["learning_rate"], k)][p["trees"] - 1] for k in range(n_folds)]
-        rows.append([target, i, int(p["depth"]), float(p["learning_rate"]), int(p["trees"]), float(p["l2"]),
-                     sum(per_fold) / len(per_fold)])
-    best = min(range(len(rows)), key=lambda i: (rows[i][6], i)) if rows else None
-    for i, row in enumerate(rows):
-        row.append(i == best)
-    spark = frame.sparkSession
-    scores = spark.createDataFrame(
-        [tuple(r) for r in rows],
-        "target string, grid_point int, depth int, learning_rate double, trees int, l2 double, "
-        "mean_mse double, chosen boolean")
-    return scores, (points[best] if best is not None else None)
+    try:
+        errors = _fold_errors(frame, feature_cols, label, points, n_folds)
+        best = int(np.argmin(errors))
+    except Exception:
+        log.warning("grid search for %s failed; the default settings are used", target, exc_info=True)
+        errors, best = [None] * len(points), None
+    rows = [(target, number, int(p["depth"]), float(p["learning_rate"]), int(p["trees"]), float(p["l2"]), error, number == best)
+            for number, (p, error) in enumerate(zip(points, errors))]
+    scores = frame.sparkSession.createDataFrame(
+        rows, "target string, grid_point int, depth int, learning_rate double, trees int, l2 double, mean_mse double, chosen boolean")
+    return scores, point_settings(None if best is None else points[best])
 
 
 def refit_early_stopping(frame: DataFrame, feature_cols: Sequence[str], target: str, label: str,
-                         settings: dict, patience: int = EARLY_STOP_ROUNDS) -> tuple[object, dict]:
-    """Refit on 'train' rows watching 'validate' rows after every tree.
+                         settings: TreeSettings, patience: int = EARLY_STOP_ROUNDS) -> tuple[TreeModel, dict]:
+    """Fit on 'train' rows, watching the 'validate' rows after every tree.
 
-    Fitting stops after ``patience`` trees without improvement (or at the
-    configured count); the kept model has the trees up to the best
-    validation loss. Boosting without subsampling is deterministic, so the
-    kept model is refitted with exactly that many trees.
+    Fitting stops after ``patience`` trees without a lower error, or at the
+    configured count; the model keeps the trees up to the lowest one. Without
+    validation rows it keeps all.
     """
-    rows = assemble(frame, feature_cols)
-    train, validate = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "validate")
-    trees = int(settings["trees"])
-    overrides = {"maxDepth": int(settings["depth"]), "stepSize": float(settings["learning_rate"])}
-    full = estimator(PRESETS["catboost"], label, maxIter=trees, **overrides).fit(train)
-    losses = list(full.evaluateEachIteration(validate, "squared"))
-    best, used = 0, 0
-    for i, loss in enumerate(losses):
-        used = i + 1
-        if loss < losses[best]:
-            best = i
-        if i - best >= patience:
-            break
-    kept = estimator(PRESETS["catboost"], label, maxIter=best + 1, **overrides).fit(train)
-    mse = kept.transform(validate).select(F.avg((F.col("prediction") - F.col(label)) ** 2)).first()[0]
-    return kept, {"target": target, "trees_used": used, "best_iteration": best + 1,
-                  "validation_rmse": float(mse) ** 0.5 if mse is not None else None}
+    train, validate = (FitRows.of(frame.where(F.col("split") == part), feature_cols, [label]) for part in ("train", "validate"))
+
+    def watched_fit() -> tuple[TreeModel, list[float]]:
+        if not len(validate.inputs):
+            return fit_trees(train.inputs, train.other[label], settings)
+        return fit_trees(train.inputs, train.other[label], settings, (validate.inputs, validate.other[label]), patience)
+
+    model, errors = run_fits(frame.sparkSession, [watched_fit])[0]
+    return model, {"target": target, "trees_used": len(errors) or settings.trees, "best_iteration": len(model.features),
+                   "validation_rmse": min(errors) ** 0.5 if errors else None}
 
 
 def sequence_rows(windows: DataFrame, length: int = sequences.MAX_SEQUENCE) -> DataFrame:
-    """Windows as fixed-width vectors: the first row repeated in front up to ``length`` rows."""
-    pad = F.expr(f"concat(array_repeat(window[0], {length} - size(window)), window)")
-    flat = F.flatten(pad)
-    return windows.withColumn("features", array_to_vector(flat))
+    """Windows as ``features`` of one length: the first row repeated in front up to ``length`` rows."""
+    return windows.withColumn("features", F.flatten(F.expr(f"concat(array_repeat(window[0], {length} - size(window)), window)")))
 
 
-def save_pipeline(model, path: str) -> None:
-    PipelineModel(stages=[model]).write().overwrite().save(path)
+def fit_sequences(windows: DataFrame, label: str = "label") -> tuple[TreeModel, DataFrame]:
+    """Fit a forest on whole windows of the 'train' split; also return all rows with their ``prediction``."""
+    rows = sequence_rows(windows)
+    width = rows.select(F.size("features")).first()
+    columns = [f"_{number}" for number in range(width[0] if width else 0)]
+    wide = rows.select("instance_id", "timestamp", "split", label, *(F.col("features")[number].alias(name) for number, name in enumerate(columns)))
+    return (model := fit(wide, columns, label, SEQUENCE_PRESET)), score(wide, columns, model)
 
 
 def family_metrics(results: list[tuple[str, str, str, float | None]]) -> list[tuple]:

@@ -6,7 +6,7 @@ Both work on the ``_pos`` / ``_n`` columns of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagcast.operators.series import COUNT, POS
@@ -33,16 +33,21 @@ def chronological_split(positioned: DataFrame, train: float = TRAIN_SHARE,
     return positioned.withColumn("split", label)
 
 
-def time_series_folds(positioned: DataFrame, n_splits: int = 3) -> DataFrame:
-    """Expanding folds over positioned rows (0-based ``_pos`` of ``_n`` rows).
+def fold_roles(n_splits: int = 3) -> Column:
+    """The role of a positioned row (0-based ``_pos`` of ``_n`` rows) in each expanding fold: train, test or null.
 
     With ``m = n // (n_splits + 1)``, fold k tests the ``m`` rows starting at
-    ``n - (n_splits - k) * m`` and trains on every row before them. Rows
-    appear once per fold they take part in, with ``fold`` and ``role``.
+    ``n - (n_splits - k) * m`` and trains on every row before them.
     """
     m = F.floor(F.col(COUNT) / F.lit(n_splits + 1))
-    out = positioned.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(n_splits - 1))))
-    test_start = F.col(COUNT) - (F.lit(n_splits) - F.col("fold")) * m
-    role = (F.when(F.col(POS) < test_start, F.lit("train"))
-            .when(F.col(POS) < test_start + m, F.lit("test")))
-    return out.withColumn("role", role).where(F.col("role").isNotNull() & (m > 0))
+
+    def role(fold: Column) -> Column:
+        test_start = F.col(COUNT) - (F.lit(n_splits) - fold) * m
+        return F.when(m > 0, F.when(F.col(POS) < test_start, F.lit("train")).when(F.col(POS) < test_start + m, F.lit("test")))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(n_splits - 1)), role)
+
+
+def time_series_folds(positioned: DataFrame, n_splits: int = 3) -> DataFrame:
+    """Positioned rows once for each fold that they take part in, with ``fold`` and ``role``."""
+    return positioned.select("*", F.posexplode(fold_roles(n_splits)).alias("fold", "role")).where(F.col("role").isNotNull())

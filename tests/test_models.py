@@ -43,7 +43,7 @@ def test_robust_scaler(spark, planted):
 
 
 def test_fit_beats_mean_predictor(planted):
-    _, metrics = models.fit_and_score(planted, COLS, "y", "y", "catboost", maxIter=20)
+    _, metrics = models.fit_and_score(planted, COLS, "y", "y", "catboost", trees=40)
     got = {r.split: r for r in metrics.collect()}
     assert set(got) == {"train", "validate", "test"}
     train_mean = planted.where("split = 'train'").agg(F.avg("y")).first()[0]
@@ -59,16 +59,42 @@ def test_selection_keeps_planted_input(planted):
 
 def test_grid_search_and_refit(planted):
     grid = {"depth": [2, 3], "learning_rate": [0.1], "trees": [5, 10], "l2": [3.0, 5.0]}
-    scores, winner = models.grid_search(planted, COLS, "y", "y", grid, parallelism=2)
+    scores, winner = models.grid_search(planted, COLS, "y", "y", grid)
     rows = scores.orderBy("grid_point").collect()
     assert len(rows) == 8 and sum(r.chosen for r in rows) == 1
     best = min(rows, key=lambda r: (r.mean_mse, r.grid_point))
-    assert best.chosen and winner["depth"] == best.depth
-    # The L2 axis has no effect, so neighbouring points share their score.
-    assert rows[0].mean_mse == rows[1].mean_mse
-    _, info = models.refit_early_stopping(planted, COLS, "y", "y", {"depth": 2, "learning_rate": 0.3, "trees": 30},
-                                          patience=5)
-    assert 1 <= info["best_iteration"] <= info["trees_used"] <= 30
+    assert best.chosen and (winner.depth, winner.trees, winner.l2) == (best.depth, best.trees, best.l2)
+    assert rows[0].mean_mse != rows[1].mean_mse
+    settings = models.TreeSettings(trees=30, depth=2, rate=0.3)
+    model, info = models.refit_early_stopping(planted, COLS, "y", "y", settings, patience=5)
+    assert 1 <= info["best_iteration"] <= info["trees_used"] <= 30 and len(model.features) == info["best_iteration"]
+    metrics = models.split_metrics(models.score(planted, COLS, model), "y").where("split = 'validate'").first()
+    assert metrics.rmse == pytest.approx(info["validation_rmse"])
+
+
+def test_failed_search_falls_back_to_the_default_settings(planted):
+    scores, settings = models.grid_search(planted.limit(2), COLS, "y", "y", {"depth": [2], "learning_rate": [0.1], "trees": [5], "l2": [3.0]})
+    assert [(r.chosen, r.mean_mse) for r in scores.collect()] == [(False, None)] and settings == models.PRESETS["catboost"]
+
+
+def test_trained_bundle_is_saved_with_its_clip_bounds(spark, planted):
+    from tagcast.operators import clean
+    from tagcast.plans import training
+
+    folder = tempfile.mkdtemp(prefix="bundle-")
+    grid = {"depth": [2], "learning_rate": [0.2], "trees": [20], "l2": [3.0]}
+    bounds = clean.iqr_bounds(planted, ["x1"])
+    bundle, manifest = training.train_bundle(planted, ["t"], {"t": "y"}, " ", folder, "adaptive", 5.0, 8, grid=grid, clip_bounds=bounds)
+    row = manifest.first()
+    assert row.model_name.startswith("model_2") and row.n_train == 420 and row.n_test == 90 and row.rmse < 2.0 and "x1" in row.selected_features
+    assert bundles.ForecastBundle.load(row.model_path) == bundle
+    saved = bundles.saved_clip_bounds(spark, row.model_path)
+    assert clean.clip_to(planted, saved, ["x1"]).orderBy("instance_id", "timestamp").collect() == clean.clip_iqr(planted, ["x1"]).orderBy(
+        "instance_id", "timestamp").collect()
+    _, nothing = training.train_bundle(planted.limit(0), ["t"], {"t": "y"}, "none", folder, "adaptive", 5.0, 8)
+    assert [(r.n_train, r.rmse, r.selected_features) for r in nothing.collect()] == [(0, None, [])]
+    with pytest.raises(ValueError, match="without data"):
+        training.train_bundle(planted, ["t"], {"t": "absent"}, "none", folder, "adaptive", 5.0, 8)
 
 
 def test_family_selection_rules():
@@ -81,11 +107,11 @@ def test_family_selection_rules():
 
 
 def test_bundle_roundtrip_and_scoring(spark, planted):
-    model, _ = models.fit_and_score(planted, COLS, "y", "y", "rf", numTrees=5, maxDepth=3)
+    model, _ = models.fit_and_score(planted, COLS, "y", "y", "rf", trees=5, depth=3)
     folder = tempfile.mkdtemp(prefix="bundle-")
-    models.save_pipeline(model, os.path.join(folder, "b", "models", "y"))
+    model.save(spark, os.path.join(folder, "b", "models", "y"))
     b = bundles.ForecastBundle(name="b", recipe="adaptive", interval_min=5.0, predict_steps=8, targets=[
-        bundles.TargetModel(target="y", label="y", features=COLS, kind="mllib",
+        bundles.TargetModel(target="y", label="y", features=COLS, kind="trees",
                             model_path=os.path.join(folder, "b", "models", "y")),
         bundles.TargetModel(target="lin", label="lin", features=["x1"], intercept=1.0, coefficients={"x1": 2.0})])
     b.save(os.path.join(folder, "b"))
