@@ -97,3 +97,17 @@ def records_to_snapshots(typed: DataFrame, measurements: Sequence[str] = SENSOR_
     pairs = ", ".join(f"'{name}', {nan_to_null_sql(name)}" for name in measurements)
     values = F.expr(f"map_filter(map({pairs}), (k, v) -> v IS NOT NULL) AS tag_values")
     return typed.select(*keep, values)
+
+
+def complete_snapshots(ticks: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Snapshots whose missing time is ``as_of`` (by default now) and whose missing map is empty."""
+    now = F.lit(as_of).cast("timestamp") if as_of else F.current_timestamp()
+    return ticks.select("tick_id", "instance_id", F.coalesce("timestamp", now).alias("timestamp"),
+                        F.coalesce("tag_values", F.create_map().cast("map<string,double>")).alias("tag_values"))
+
+
+def snapshots_to_records(ticks: DataFrame) -> DataFrame:
+    """Snapshots as wide records: a measurement whose key the map lacks is 0, a null value stays null."""
+    values = [f"CAST(CASE WHEN map_contains_key(tag_values, '{c}') THEN tag_values['{c}'] ELSE 0 END AS {'INT' if c in SENSOR_FLAGS else 'DOUBLE'}) AS {c}"
+              for c in SENSOR_MEASUREMENTS]
+    return ticks.selectExpr("instance_id", "tick_id AS id", "timestamp", *values)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagcast.operators import configs as cfg
-from tagcast.operators import control
+from tagcast.operators import control, records
 from tagcast.operators.column_models import LinearResponseTrajectory, MeanOfInputsModel
 from tagcast.sources.tables import read_table
 
@@ -73,11 +73,7 @@ def bind_tick_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete snapshots: a missing time becomes the as-of time, a missing map empty."""
-    ticks = read_table(spark, data_dir, "control_ticks")
-    return ticks.select(
-        "tick_id", "instance_id",
-        F.coalesce(F.col("timestamp"), F.lit(AS_OF).cast("timestamp")).alias("timestamp"),
-        F.coalesce(F.col("tag_values"), F.create_map().cast("map<string,double>")).alias("tag_values"))
+    return records.complete_snapshots(read_table(spark, data_dir, "control_ticks"), AS_OF)
 
 
 def _latest_snapshots(ticks: DataFrame) -> DataFrame:

@@ -69,6 +69,7 @@ def default_registry(spark: SparkSession, data_dir: str) -> SourceRegistry:
 
     registry.register("database", database)
     registry.register("history", history)
+    registry.register("control_ticks", lambda *_: read_table(spark, data_dir, "control_ticks"))
     return registry
 
 
@@ -79,6 +80,11 @@ def query_data(spark: SparkSession, data_dir: str, source_type: str = "database"
                           REQUEST_INTERVAL_S)
 
 
+def fetch_as(spark: SparkSession, data_dir: str, source_name: str = "control_ticks", target_format: str = "dict_list") -> DataFrame:
+    """A named source in the form that the caller asks for: by default its stored records, unchanged."""
+    return default_registry(spark, data_dir).fetch_as(source_name, target_format)
+
+
 def query_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same request answered from the historian."""
     return query_data(spark, data_dir, "history")

@@ -263,6 +263,10 @@ def train_and_predict_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = {t: f"{t}_lead{stable_name(h)}h" for t, h in LEGACY_HORIZON_HOURS.items()}
     frame = models.labelled_frame(featured, targets, HORIZON, horizons=horizons, label_names=labels)
     bundle, _ = train_bundle(frame, targets, labels, "legacy", scratch_path(spark, "bundles"), "fixed", LEGACY_INTERVAL_MIN, HORIZON, grid=LEGACY_GRID)
+    if not bundle.targets:
+        # No row has all features and labels: the mean of each target is the forecast.
+        means = featured.agg(*(F.avg(t).alias(t) for t in targets)).first()
+        bundle.targets = [bundles.TargetModel(target=t, label=labels[t], features=[], intercept=means[t] or 0.0) for t in targets]
     newest = featured.na.drop("any").groupBy("instance_id").agg(F.max("timestamp").alias("timestamp"))
     scored = bundles.score_rows(featured.join(newest, ["instance_id", "timestamp"]), bundle)
     names = F.create_map(*(F.lit(text) for pair in labels.items() for text in pair))

@@ -34,18 +34,25 @@ class SourceRegistry:
     def names(self) -> list[str]:
         return sorted(self._sources)
 
-    def query(self, name: str, tags, target, start, end, interval_s) -> DataFrame:
+    def query(self, name: str, tags=None, target=None, start=None, end=None, interval_s=None) -> DataFrame:
         if name not in self._sources:
             raise UnknownSourceError(f"unknown source type: {name!r}; known: {self.names()}")
         return self._sources[name](tags, target, start, end, interval_s)
 
-    def fetch_as(self, name: str, form: str, *request) -> DataFrame:
-        """Read a named source as a ``wide`` frame or as ``snapshots``."""
-        wide = self.query(name, *request)
-        if form == "wide":
-            return wide
-        if form == "snapshots":
-            measured = [c for c in wide.columns if c not in ("instance_id", "id", "timestamp")]
-            keep = [c for c in ("instance_id", "id", "timestamp") if c in wide.columns]
-            return records.records_to_snapshots(wide, measured, keep)
-        raise ValueError(f"unknown form: {form!r}")
+    def fetch_as(self, name: str, form: str, *request, as_of: str | None = None) -> DataFrame:
+        """Read a named source in one of three forms.
+
+        ``dataframe`` gives wide records, ``sensor_data`` gives snapshots, whose
+        missing times become ``as_of`` (by default now). Any other form gives
+        the source's rows unchanged.
+        """
+        rows = self.query(name, *request)
+        is_snapshot = "tag_values" in rows.columns
+        if form == "dataframe":
+            return records.snapshots_to_records(rows) if is_snapshot else rows
+        if form == "sensor_data":
+            if is_snapshot:
+                return records.complete_snapshots(rows, as_of)
+            keep = [c for c in ("instance_id", "id", "timestamp") if c in rows.columns]
+            return records.records_to_snapshots(rows, [c for c in rows.columns if c not in keep], keep)
+        return rows
