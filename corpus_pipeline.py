@@ -6,7 +6,7 @@ the stage before it kept. All but the last return the columns of the documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagcast.llm.byte_bpe import encode_documents
@@ -25,15 +25,24 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of every group of near copies, keep the document with the smallest id; groups without ids keep their distinct rows."""
-    grouped = near_copies(docs)
+    """Of every group of near copies, keep the document with the smallest id; groups without ids keep their distinct texts.
+
+    Documents are told apart by id and text, so of repeated rows one stays.
+    """
+    own = F.xxhash64("doc_id", "text")
+    grouped = near_copies(docs.select("doc_id", "text", own.alias("own")), columns=["doc_id", "own"])
     first = F.col("component_id").isNull() | (F.col("doc_id") == F.col("component_id"))
-    return grouped.where(first).select(docs.columns).dropDuplicates()
+    # Only the hashes pass through the joins; whole documents are read once more to keep or drop them.
+    kept = stage_table(grouped.where(first).groupBy("own").agg(F.count("*").alias("rows")), "kept-copies")
+    chosen = docs.select(F.struct(*docs.columns).alias("document"), own.alias("own")).join(kept, "own")
+    repeated = chosen.where("rows > 1").withColumn("number", F.row_number().over(Window.partitionBy("own").orderBy("rows"))).where("number = 1")
+    return chosen.where("rows = 1").select("document").unionByName(repeated.select("document")).select("document.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that repeat passages of benchmark items."""
-    return find_leaks(docs, table(spark, data_dir, "benchmark")).where("n_hit = 0").select(docs.columns)
+    found = find_leaks(docs.select(F.struct(*docs.columns).alias("document"), "text"), table(spark, data_dir, "benchmark"), columns=["document"])
+    return found.where("n_hit = 0").select("document.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
