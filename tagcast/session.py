@@ -20,8 +20,12 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# Whether Spark deletes the shuffle files of a query when it has ended.
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a table is staged, Spark deletes its shuffle files when it is written, and
+# Python workers get long texts in small batches.
+STAGING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+}
 
 
 def build_session(master: str | None = None, app_name: str = "tagcast",
@@ -89,12 +93,17 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     emptied. The shuffles behind it are deleted as soon as it is written.
     """
     spark, path = df.sparkSession, scratch_path(df.sparkSession, name)
-    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    before = {key: spark.conf.get(key, None) for key in STAGING_SETTINGS}
+    for key, value in STAGING_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)
 
 
