@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import base64
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tagcast.llm.workers import kept_by_worker
+
 # The published split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -103,10 +104,14 @@ class ByteBpe:
             reach *= 4
 
 
-@lru_cache(maxsize=2)
 def _tokenizer(name: str) -> ByteBpe:
-    with open(SparkFiles.get(name), "rb") as ranks:
-        return ByteBpe(read_ranks(ranks.read()))
+    path = SparkFiles.get(name)
+
+    def load() -> ByteBpe:
+        with open(path, "rb") as ranks:
+            return ByteBpe(read_ranks(ranks.read()))
+
+    return kept_by_worker(("ranks", path), load)
 
 
 def encode_documents(documents: DataFrame, rank_file: str, text: str = "text") -> DataFrame:

@@ -9,11 +9,8 @@ the groups is a sparse matrix too, whose product links tokens of one group.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +20,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tagcast.llm.byte_bpe import ByteBpe
+from tagcast.llm.workers import kept_by_worker
 from tagcast.session import stage_table
 
 # Pairs whose counts every task holds, the most usual ones; all others are looked up by a join.
 KNOWN_PAIRS = 1_000_000
 ROWS_AT_ONCE = 128
-# Pairs that a task counts before it hands them on, and words whose pieces it remembers.
+# Pairs that a task counts before it hands them on.
 COUNTED_PAIRS = 4_000_000
-REMEMBERED_WORDS = 200_000
-_SPACE = "▁"
 
 
 @dataclass
@@ -91,28 +87,16 @@ def group_links(a_groups: Incidence, b_groups: Incidence) -> tuple[np.ndarray, n
 
 
 class Pieces:
-    """Encoder for a piece model. Words are encoded once and remembered, as no piece goes on into the next word."""
+    """Encoder for a piece model, and the bytes of its tokens."""
 
     def __init__(self, model_file: str):
         self._model = SentencePieceProcessor(model_file=model_file)
-        names = [self._model.id_to_piece(number) for number in range(self._model.get_piece_size())]
-        self.tokens = [bytes([int(name[3:5], 16)]) if self._model.is_byte(number) else name.replace(_SPACE, " ").encode() for number, name in enumerate(names)]
-        alone = all(_SPACE not in name.lstrip(_SPACE) for name in names)
-        self._words = re.compile(f"[ {_SPACE}]+[^ {_SPACE}]*" if alone else "(?s).+")
-        self._blank = [self._model.piece_to_id(_SPACE)]
-        self._known: dict[str, list[int]] = {}
+        names = map(self._model.id_to_piece, range(self._model.get_piece_size()))
+        self.tokens = [bytes([int(name[3:5], 16)]) if self._model.is_byte(number) else name.replace("▁", " ").encode() for number, name in enumerate(names)]
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text; the model puts a space before it."""
-        words = self._words.findall(f" {text}")
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        new = list({word for word in words if word not in self._known})
-        # The model adds the first space of every word by itself, but not to nothing.
-        found = {word: ids or self._blank for word, ids in zip(new, self._model.encode([word[1:] for word in new], num_threads=1))} if new else {}
-        self._known.update((word, ids) for word, ids in found.items() if len(word) < 64)
-        lists = (found[word] if word in found else self._known[word] for word in words)
-        return np.fromiter(chain.from_iterable(lists), np.int32)
+        return np.array(self._model.encode(text, num_threads=1), np.int32)
 
 
 def byte_level_tokens(vocabulary: str) -> dict[bytes, int]:
@@ -148,9 +132,9 @@ class Tokenizers:
         return np.empty(0, np.int32), np.empty(0, np.int32)
 
 
-@lru_cache(maxsize=1)
 def _tokenizers(byte_name: str, piece_name: str) -> Tokenizers:
-    return Tokenizers(SparkFiles.get(byte_name), SparkFiles.get(piece_name))
+    paths = SparkFiles.get(byte_name), SparkFiles.get(piece_name)
+    return kept_by_worker(("tokenizers", *paths), lambda: Tokenizers(*paths))
 
 
 def _lists(values: list[np.ndarray]) -> pa.ListArray:
