@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Python workers get long texts and lists in batches of this size.
+ARROW_BYTES = str(4 << 20)
+
 # Settings every job needs: UTC session time (all stored times are UTC),
 # adaptive execution for runtime broadcast decisions and skew splitting,
 # Arrow batches for the few pandas steps, and no web UI.
@@ -16,15 +19,15 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": ARROW_BYTES,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
-# While a table is staged, Spark deletes its shuffle files when it is written, and
-# Python workers get long texts in small batches.
+# While a table is staged: Spark deletes its shuffle files as soon as it is written.
 STAGING_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    "spark.sql.execution.arrow.maxBytesPerBatch": ARROW_BYTES,
 }
 
 
