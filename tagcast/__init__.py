@@ -1,8 +1,8 @@
 """tagcast: sensor time-series analytics for many treatment plants on Spark.
 
 The library reads historian points and landed sensor records, cleans and
-reshapes them, builds forecasting features, trains and scores forecasters with
-MLlib, decides model-predictive control moves, and reports on model and
+reshapes them, builds forecasting features, trains and scores forecasters,
+decides model-predictive control moves, and reports on model and
 controller health. Every operator is a function from DataFrame to DataFrame
 keyed by ``instance_id`` (one plant or controller), so one job serves all
 plants at once.
