@@ -1,8 +1,7 @@
 """Cleaning of wide sensor series: outlier clipping and gap filling.
 
-Clipping bounds are per-instance statistics from one grouped aggregate that
-is joined back (adaptive execution broadcasts it when it is small, which it
-is: one row per instance). Gap filling is a per-instance scan in time order;
+Clipping bounds are per-instance statistics, one row per instance, that are
+joined back (adaptive execution broadcasts them when they are small). Gap filling is a per-instance scan in time order;
 it runs on the chunked scans of :mod:`tagcast.operators.series`, so a very
 long series is split over many tasks instead of one.
 """
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tagcast.functions.sql import clip_sql, q
 from tagcast.operators import series
+from tagcast.operators.quantiles import ACCURACY, exact_quantiles
 
 IQR_FENCE = 2.5
 SIGMA_FENCE = 3.0
@@ -27,25 +27,14 @@ def _stat(name: str, kind: str) -> str:
 
 
 def iqr_bounds(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("instance_id",),
-               fence: float = IQR_FENCE, approx_accuracy: int | None = None) -> DataFrame:
+               fence: float = IQR_FENCE, accuracy: int = ACCURACY) -> DataFrame:
     """One row per key with an array ``[Q1 - fence*IQR, Q3 + fence*IQR]`` for each column.
 
-    Quartiles are exact linear quantiles of the non-null values (position
-    q(n-1) in sorted order). With ``approx_accuracy`` they come from
-    ``percentile_approx`` instead, whose memory per group is bounded by the
-    accuracy rather than by the number of distinct values; its rank error is
-    at most ``n / approx_accuracy``.
+    Quartiles are exact for any ``accuracy``, see :func:`tagcast.operators.quantiles.exact_quantiles`.
     """
-    aggs = []
-    for c in columns:
-        value = f"CAST({q(c)} AS DOUBLE)"
-        if approx_accuracy:
-            quart = f"percentile_approx({value}, array(0.25D, 0.75D), {int(approx_accuracy)})"
-        else:
-            quart = f"percentile({value}, array(0.25D, 0.75D))"
-        aggs.append(F.expr(f"CAST({quart} AS ARRAY<DOUBLE>) AS {q(c)}"))
+    quartiles = exact_quantiles(df, columns, (0.25, 0.75), keys, accuracy)
     reach = [f"array({q(c)}[0] - {fence}D * ({q(c)}[1] - {q(c)}[0]), {q(c)}[1] + {fence}D * ({q(c)}[1] - {q(c)}[0])) AS {q(c)}" for c in columns]
-    return df.groupBy(*keys).agg(*aggs).selectExpr(*[q(k) for k in keys], *reach)
+    return quartiles.selectExpr(*[q(k) for k in keys], *reach)
 
 
 def clip_to(df: DataFrame, bounds: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("instance_id",)) -> DataFrame:
@@ -62,9 +51,9 @@ def clip_to(df: DataFrame, bounds: DataFrame, columns: Sequence[str], keys: Sequ
 
 
 def clip_iqr(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("instance_id",),
-             fence: float = IQR_FENCE, approx_accuracy: int | None = None) -> DataFrame:
+             fence: float = IQR_FENCE, accuracy: int = ACCURACY) -> DataFrame:
     """Clip each column to the fences of :func:`iqr_bounds` of its own rows."""
-    return clip_to(df, iqr_bounds(df, columns, keys, fence, approx_accuracy), columns, keys)
+    return clip_to(df, iqr_bounds(df, columns, keys, fence, accuracy), columns, keys)
 
 
 def clip_sigma(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("instance_id",),

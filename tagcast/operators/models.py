@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tagcast.functions.sql import q
 from tagcast.operators import features as feats
 from tagcast.operators import monitor, sequences, series, splits
+from tagcast.operators.quantiles import exact_quantiles
 from tagcast.operators.trees import FitRows, TreeModel, TreeSettings, fit_trees, predicted, run_fits
 from tagcast.session import materialize
 
@@ -87,13 +88,12 @@ class Scaler:
 
     @staticmethod
     def fit(rows: DataFrame, columns: Sequence[str]) -> "Scaler":
-        aggs = [F.expr(f"percentile(CAST({q(c)} AS DOUBLE), array(0.25D, 0.5D, 0.75D)) AS {q(c)}")
-                for c in columns]
-        stats = rows.agg(*aggs).first()
+        whole = rows.select(F.lit(0).alias("_all"), *(F.col(q(c)) for c in columns))
+        stats = exact_quantiles(whole, columns, (0.25, 0.5, 0.75), ["_all"]).first()
         scaler = Scaler()
         for c in columns:
-            values = stats[c]
-            if values is None:
+            values = stats[c] if stats else [None]
+            if values[0] is None:
                 scaler.center[c], scaler.scale[c] = 0.0, 1.0
                 continue
             q1, med, q3 = (float(v) for v in values)

@@ -16,10 +16,8 @@ from tagcast.schemas import LEGACY_MEASUREMENTS, SENSOR_MEASUREMENTS
 from tagcast.sources.tables import read_table
 
 RESAMPLE_INTERVAL_S = 420
-APPROX_ACCURACY = 10_000
-# Series shorter than this use exact quartiles in the approximate clip; the
-# rank guarantee of the sketch only fits the allowed band for long series.
-APPROX_MIN_ROWS = 10_000
+# Sketch size of the clipping for very long series.
+SMALL_SKETCH = 1_000
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,25 +47,11 @@ def clip_outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clip_outliers_iqr_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Interquartile clipping with sketch quartiles for long series.
+    """Interquartile clipping for very long series, with smaller sketches.
 
-    Series of at least ``APPROX_MIN_ROWS`` rows take quartiles from
-    ``percentile_approx`` (rank error at most 1/``APPROX_ACCURACY`` of the
-    series), so no task buffers a whole long series; shorter series use the
-    exact quartiles.
+    They need less memory for each series and column, and leave more values to sort. The quartiles stay exact.
     """
-    readings = dedupe_readings(spark, data_dir)
-    return clip_iqr_routed(readings, SENSOR_MEASUREMENTS, APPROX_MIN_ROWS, APPROX_ACCURACY)
-
-
-def clip_iqr_routed(readings: DataFrame, columns, min_rows: int, accuracy: int) -> DataFrame:
-    """Route long series to sketch quartiles and short ones to exact quartiles."""
-    sizes = readings.groupBy("instance_id").agg(F.count(F.lit(1)).alias("_rows"))
-    tagged = readings.join(sizes, "instance_id", "inner")
-    long_rows = tagged.where(F.col("_rows") >= min_rows).drop("_rows")
-    short_rows = tagged.where(F.col("_rows") < min_rows).drop("_rows")
-    return (clean.clip_iqr(long_rows, columns, approx_accuracy=accuracy)
-            .unionByName(clean.clip_iqr(short_rows, columns)))
+    return clean.clip_iqr(dedupe_readings(spark, data_dir), SENSOR_MEASUREMENTS, accuracy=SMALL_SKETCH)
 
 
 def clip_outliers_sigma(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagcast.operators import clean, records, reshape
+from tagcast.operators import clean, records, reshape, tag_quality
 from tagcast.sources.registry import SourceRegistry
 from tagcast.sources.tables import read_table
 
@@ -27,6 +27,11 @@ def pivot_tag_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.pivot_points(read_table(spark, data_dir, "tag_history"), HISTORY_TAGS)
 
 
+def tag_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How usable every plant's sensors are, before anyone trains on their points."""
+    return tag_quality.tag_quality(read_table(spark, data_dir, "tag_history"))
+
+
 def history_scan(points: DataFrame, tags, interval_s: float, start: str | None = None,
                  end: str | None = None) -> DataFrame:
     """Online points resampled to UTC-aligned buckets, pivoted, then filled forward and back."""
@@ -146,3 +151,21 @@ FROM spine LEFT JOIN agg USING (instance_id, bucket)
 """
 
 QUERY_DATA_SQL = SCAN_SENSOR_RANGE_SQL
+
+TAG_QUALITY_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT instance_id, tag, time, seq, status, CASE WHEN NOT isnan(value) THEN value END AS value FROM tag_history),
+totals AS (SELECT instance_id, tag, count(*) AS n_received, avg((status IS NOT DISTINCT FROM 'ONLINE')::INT) AS online_share,
+  count(DISTINCT time) FILTER (WHERE status = 'ONLINE') AS n_points FROM r GROUP BY ALL),
+p AS (SELECT * FROM r WHERE status = 'ONLINE'
+  QUALIFY row_number() OVER (PARTITION BY instance_id, tag, time ORDER BY seq DESC) = 1),
+u AS (SELECT *, lag(time) OVER w AS before, lag(value) OVER w IS DISTINCT FROM value AS starts
+  FROM p WHERE value IS NOT NULL WINDOW w AS (PARTITION BY instance_id, tag ORDER BY time)),
+f AS (SELECT *, sum(starts::INT) OVER (PARTITION BY instance_id, tag ORDER BY time) AS run FROM u),
+flat AS (SELECT instance_id, tag, max(n) AS longest_flat
+  FROM (SELECT instance_id, tag, run, count(*) AS n FROM f GROUP BY ALL) GROUP BY ALL),
+spans AS (SELECT instance_id, tag, count(*) AS n_usable, min(time) AS first_time, max(time) AS last_time,
+  max(epoch_us(time) - epoch_us(before)) / 1e6 AS longest_gap_s FROM u GROUP BY ALL)
+SELECT instance_id, tag, n_received, online_share, n_points, coalesce(n_usable, 0) AS n_usable, first_time, last_time,
+  longest_gap_s, coalesce(longest_flat, 0) AS longest_flat
+FROM totals LEFT JOIN spans USING (instance_id, tag) LEFT JOIN flat USING (instance_id, tag)
+"""

@@ -13,6 +13,7 @@ CASES = [
     ("pivot_tag_points", history.pivot_tag_points, history.PIVOT_TAG_POINTS_SQL, ["instance_id", "timestamp"]),
     ("scan_tag_history", history.scan_tag_history, history.SCAN_TAG_HISTORY_SQL, ["instance_id", "timestamp"]),
     ("scan_sensor_range", history.scan_sensor_range, history.SCAN_SENSOR_RANGE_SQL, ["instance_id", "timestamp"]),
+    ("tag_quality_report", history.tag_quality_report, history.TAG_QUALITY_REPORT_SQL, ["instance_id", "tag"]),
 ]
 
 
