@@ -99,6 +99,22 @@ def records_to_snapshots(typed: DataFrame, measurements: Sequence[str] = SENSOR_
     return typed.select(*keep, values)
 
 
+def newest_snapshots(typed: DataFrame, start: str, end: str, interval_s: int = 60,
+                     measurements: Sequence[str] = SENSOR_MEASUREMENTS) -> DataFrame:
+    """Each instance's newest interval that holds a record in ``[start, end]``, as one snapshot.
+
+    Its values are means of that interval's records; a measurement without any is a null value.
+    Older intervals never fill it.
+    """
+    width = int(interval_s) * 1_000_000
+    kept = typed.where(F.col("timestamp").between(F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")))
+    means = kept.groupBy("instance_id", F.expr(f"floor(unix_micros(timestamp) / {width}) * {width}").alias("_us")).agg(
+        F.struct(*(F.avg(m).alias(m) for m in measurements)).alias("_means"))
+    newest = means.groupBy("instance_id").agg(F.max("_us").alias("_us"), F.max_by("_means", "_us").alias("_means"))
+    pairs = [x for m in measurements for x in (F.lit(m), F.col(f"_means.{m}"))]
+    return newest.select("instance_id", F.timestamp_micros("_us").alias("timestamp"), F.create_map(*pairs).alias("tag_values"))
+
+
 def complete_snapshots(ticks: DataFrame, as_of: str | None = None) -> DataFrame:
     """Snapshots whose missing time is ``as_of`` (by default now) and whose missing map is empty."""
     now = F.lit(as_of).cast("timestamp") if as_of else F.current_timestamp()

@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from tagcast.operators import configs as cfg
 from tagcast.operators import control, records
 from tagcast.operators.column_models import LinearResponseTrajectory, MeanOfInputsModel
+from tagcast.session import materialize, scratch_path
+from tagcast.sources.stores import LogTable
 from tagcast.sources.tables import read_table
 
 AS_OF = "2024-03-15 00:00:00"
+# A control request reads the last day.
+REQUEST_START = "2024-03-14 00:00:00"
 LATEST_TAGS = ["bio2_end_do_meas", "inflow_rate2", "inflow_nh3", "bio2_mlss_meas"]
 LATEST_DEFAULT = 0.0
 REQUIRED_SNAPSHOT_KEYS = ["bio2_end_do_meas", "inflow_rate2"]
@@ -145,15 +149,57 @@ def _with_model_role(decidable: DataFrame, catalog: DataFrame) -> DataFrame:
             .withColumn("model_path", F.col("_path")).drop("_role", "_path", "_known_path"))
 
 
+def _decide_with_model(ticks: DataFrame, resolved: DataFrame, catalog: DataFrame) -> DataFrame:
+    decidable = _with_model_role(control.decision_ticks(ticks, resolved), catalog)
+    searching = decidable.where(F.col("model_role").isNotNull())
+    scored = LinearResponseTrajectory().transform(control.candidate_moves(searching))
+    return control.fold_streamed(decidable, control.collect_candidates(scored))
+
+
 def control_decisions_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide every tick with a 20-candidate model-predictive search where a model is present."""
+    return _decide_with_model(_ticks(spark, data_dir), resolved_configs(spark, data_dir),
+                              read_table(spark, data_dir, "model_catalog"))
+
+
+def log_decisions(spark: SparkSession, decisions: DataFrame, resolved: DataFrame, log_dir: str) -> None:
+    """Append accepted decisions to the control and performance logs; rows already there are skipped."""
+    root = log_dir.rstrip("/")
+    LogTable(f"{root}/control_log").append(spark, control.control_log_rows(decisions, resolved))
+    LogTable(f"{root}/performance_log").append(spark, control.performance_rows(decisions, resolved))
+
+
+def log_control_with_model(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Decide every tick with the model search, log the accepted decisions and return what was logged.
+
+    Without ``log_dir`` the logs are new tables under the checkpoint folder. A second run on the same logs adds nothing.
+    """
     resolved = resolved_configs(spark, data_dir)
-    catalog = read_table(spark, data_dir, "model_catalog")
-    decidable = _with_model_role(control.decision_ticks(_ticks(spark, data_dir), resolved), catalog)
-    model = LinearResponseTrajectory()
-    searching = decidable.where(F.col("model_role").isNotNull())
-    scored = model.transform(control.candidate_moves(searching))
-    return control.fold_streamed(decidable, control.collect_candidates(scored))
+    decisions = materialize(control_decisions_with_model(spark, data_dir))
+    log_decisions(spark, decisions, resolved, log_dir or scratch_path(spark, "control-logs"))
+    rows = control.performance_rows(decisions, resolved, ("mv_value", "control_status", "health_score", "mpc_enabled"))
+    return (rows.withColumn("control_logged", F.coalesce("mpc_enabled", F.lit(False)))
+            .drop("predict_time", "sample_count", "extra_info", "mpc_enabled"))
+
+
+def control_now(spark: SparkSession, data_dir: str, start: str = REQUEST_START, end: str = AS_OF,
+                log_dir: str | None = None) -> DataFrame:
+    """One decision for every controller from the newest minute of its landed records, logged if accepted.
+
+    Each is decided as the controller's first tick. A controller without a record in the range gets an ERROR row.
+    """
+    resolved = resolved_configs(spark, data_dir)
+    typed, _ = records.ingest_sensor_records(read_table(spark, data_dir, "sensor_records"))
+    ticks = records.newest_snapshots(typed, start, end).withColumn("tick_id", F.lit(0).cast("long"))
+    decisions = materialize(_decide_with_model(ticks, resolved, read_table(spark, data_dir, "model_catalog")))
+    log_decisions(spark, decisions.join(resolved.select("instance_id"), "instance_id", "left_semi"), resolved,
+                  log_dir or scratch_path(spark, "control-logs"))
+    found = resolved.select("instance_id", "controller_name").join(decisions.drop("tick_id", "controller_name"), "instance_id", "left")
+    absent = {"mv_value": 0.0, "predicted_cv": 0.0, "control_status": "ERROR", "health_score": 0.0, "model_used": "ERROR",
+              "accepted": False, "success": False}
+    return found.select(
+        "instance_id", "timestamp", "controller_name", "cv_value",
+        *(F.when(F.col("timestamp").isNull(), F.lit(value)).otherwise(F.col(name)).alias(name) for name, value in absent.items()))
 
 
 def candidate_moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,15 +364,11 @@ def run_control(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     stored, so rerunning the job writes each log row once. State holds the
     last accepted move, the accepted count and the last accepted time.
     """
-    from tagcast.session import materialize
-    from tagcast.sources.stores import LogTable
-
     resolved = resolved_configs(spark, data_dir)
     decisions = materialize(control.decide(_ticks(spark, data_dir), resolved))
     root = out_dir.rstrip("/")
     decisions.write.mode("overwrite").parquet(f"{root}/decisions")
-    LogTable(f"{root}/control_log").append(spark, control.control_log_rows(decisions, resolved))
-    LogTable(f"{root}/performance_log").append(spark, control.performance_rows(decisions, resolved))
+    log_decisions(spark, decisions, resolved, root)
     state = decisions.where(F.col("accepted")).groupBy("instance_id").agg(
         F.max_by("mv_value", "timestamp").alias("last_mv"), F.count(F.lit(1)).alias("accepted_count"),
         F.max("timestamp").alias("last_ts"))
