@@ -295,19 +295,6 @@ FROM controller_configs GROUP BY instance_id
 """
 
 
-def store_promotions(spark: SparkSession, store_path: str, promoted: DataFrame, at: str) -> DataFrame:
-    """Append a config version setting formalModelPath for each promoted instance.
-
-    ``promoted`` has ``instance_id``, ``promoted`` and ``formal_model_path``
-    (as from promote_shadow_models or auto_switch_models). Returns the
-    appended versions.
-    """
-    from tagcast.sources.stores import ConfigStore, formal_path_change
-
-    changes = formal_path_change(promoted.where(F.col("promoted")).select("instance_id", "formal_model_path"))
-    return ConfigStore(store_path).append_changes(spark, changes, at)
-
-
 # Resolved settings needed by the log queries: newest non-null value per key
 # over config versions whose text is a JSON object.
 RESOLVED_SETTINGS_SQL = """
@@ -357,25 +344,6 @@ FROM control_ticks t LEFT JOIN r USING (instance_id)
 """
 
 
-def run_control(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Decide every tick and write decisions, both logs and per-instance state.
-
-    Logs are appended to date-partitioned tables that skip rows already
-    stored, so rerunning the job writes each log row once. State holds the
-    last accepted move, the accepted count and the last accepted time.
-    """
-    resolved = resolved_configs(spark, data_dir)
-    decisions = materialize(control.decide(_ticks(spark, data_dir), resolved))
-    root = out_dir.rstrip("/")
-    decisions.write.mode("overwrite").parquet(f"{root}/decisions")
-    log_decisions(spark, decisions, resolved, root)
-    state = decisions.where(F.col("accepted")).groupBy("instance_id").agg(
-        F.max_by("mv_value", "timestamp").alias("last_mv"), F.count(F.lit(1)).alias("accepted_count"),
-        F.max("timestamp").alias("last_ts"))
-    state.write.mode("overwrite").parquet(f"{root}/state")
-    return decisions
-
-
 def _control_decisions_sql() -> str:
     def num(key: str, default: float) -> str:
         return f"TRY_CAST(json_extract_string(j, '$.{key}') AS DOUBLE) AS {key}"

@@ -171,23 +171,6 @@ FROM o WHERE prev IS NULL OR epoch_us(timestamp) - epoch_us(prev) >= 1000
 """
 
 
-def append_control_log(spark: SparkSession, data_dir: str, log_path: str) -> None:
-    """Append the landed control log to a date-partitioned table, each record once."""
-    from tagcast.sources.stores import LogTable
-    LogTable(log_path).append(spark, land_control_log(spark, data_dir))
-
-
-def append_performance_log(spark: SparkSession, data_dir: str, log_path: str) -> None:
-    """Append the landed performance log to a date-partitioned table, each record once."""
-    from tagcast.sources.stores import LogTable
-    LogTable(log_path).append(spark, land_performance_log(spark, data_dir))
-
-
-def write_served_models(spark: SparkSession, catalog_path: str, view_path: str) -> None:
-    """Write the served view (newest version per name) of a model catalogue table."""
-    from tagcast.sources.stores import ModelCatalog
-    monitor.served_models(ModelCatalog(catalog_path).entries(spark)).write.mode("overwrite").parquet(view_path)
-
 HEALTH_LEVELS_SQL = f"""
 WITH r AS ({RESOLVED_SETTINGS_SQL})
 SELECT l.instance_id, l.timestamp, l.health_score,

@@ -118,18 +118,6 @@ def test_block_fold_equals_sequential_fold(spark, sf_dir, block_rows):
     assert rows(parallel) == rows(sequential)
 
 
-def test_run_control_writes_logs_once(spark, sf_dir):
-    import tempfile
-    from tagcast.plans import control as plans
-    out = tempfile.mkdtemp(prefix="control-run-")
-    plans.run_control(spark, sf_dir, out)
-    plans.run_control(spark, sf_dir, out)
-    log = spark.read.parquet(f"{out}/control_log")
-    assert log.count() == log.select("instance_id", "timestamp").distinct().count() > 0
-    state = spark.read.parquet(f"{out}/state").collect()
-    assert all(r.accepted_count > 0 for r in state)
-
-
 def test_control_decisions_match_sql(spark, duck, sf_dir):
     from tagcast.plans import control as plans
     from tests.conftest import assert_frames_match
