@@ -153,3 +153,12 @@ def test_streamed_fold_equals_grouped_fold(spark, sf_dir):
     def rows(items):
         return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in items)
     assert rows(streamed) == rows(grouped)
+
+
+def test_candidates_of_all_ticks_are_not_sent_to_every_task(spark):
+    ticks = spark.range(3).selectExpr("id AS tick_id", "'a' AS instance_id")
+    arrays = spark.range(3).selectExpr("id AS tick_id", "array(1D) AS cand_mv")
+    joined = control._with_candidates(ticks, arrays)
+    assert joined.count() == 3
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
