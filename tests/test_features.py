@@ -95,3 +95,24 @@ def test_sequences_counts(spark):
 def test_hours_to_steps(hours, interval, steps):
     from tagcast.functions.columns import hours_to_steps
     assert hours_to_steps(hours, interval) == steps
+
+
+def test_windows_longer_than_a_block_and_intervals_of_their_own(spark):
+    rng = np.random.default_rng(3)
+    values = {"a": [float(v) for v in rng.normal(size=40)], "b": [float(v) for v in rng.normal(size=17)], "c": [1.0]}
+    intervals = spark.createDataFrame([("a", 5.0), ("b", 20.0), ("c", None)], "instance_id string, interval_min double")
+    recipe = [Feature("mean", "mean", ("x",), 1.0), Feature("sum", "sum", ("x",), 0.5), Feature("lag", "lag", ("x",), 1.0), Feature("ewma", "ewma", ("x",), 1.0)]
+    got = features.build_features(_frame(spark, values), recipe, intervals, block_rows=5).toPandas()
+    for key, hour in (("a", 12), ("b", 3), ("c", None)):
+        part, x = got[got.instance_id == key].sort_values("timestamp"), pd.Series(values[key])
+        half = None if hour is None else round(hour / 2)
+        expected = {name: [np.nan] for name in ("mean", "sum", "lag", "ewma")} if hour is None else {
+            "mean": x.rolling(hour).mean().shift(1), "sum": x.rolling(half).sum().shift(1), "lag": x.shift(hour),
+            "ewma": x.shift(1).ewm(span=hour, adjust=False).mean()}
+        for name, column in expected.items():
+            assert np.allclose(part[name].astype(float), column, equal_nan=True, atol=1e-12), (key, name)
+
+
+def test_sums_add_up_their_own_values_only():
+    values = np.array([1e300, 1.0, 2.0, np.inf, 3.0, 4.0, 5.0])
+    assert features.trailing_sums(values, 2).tolist() == [1e300, 3.0, np.inf, np.inf, 7.0, 9.0]
