@@ -7,7 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tagcast.operators.trees import TreeSettings, fit_trees
+from tagcast.operators.trees import FOREST_PART, TreeSettings, fit_ensemble, fit_trees
 
 ONE = TreeSettings(trees=1, depth=1, rate=1.0, l2=2.0)
 
@@ -48,3 +48,20 @@ def test_stops_after_trees_without_a_lower_error():
     best = int(np.argmin(errors))
     assert len(errors) == best + 1 + 7 and len(model.features) == best + 1
     assert np.mean((model.predict(rows[60:]) - label[60:]) ** 2) == pytest.approx(errors[best])
+
+
+def test_forest_grows_in_several_tasks(spark, monkeypatch):
+    from tagcast.operators import trees
+
+    rng = np.random.default_rng(7)
+    rows = rng.normal(size=(300, 4))
+    label = 5 + 3 * rows[:, 0] + 0.1 * rng.normal(size=300)
+    tasks, run = [], trees.run_fits
+    monkeypatch.setattr(trees, "run_fits", lambda spark, fits: tasks.append(len(fits)) or run(spark, fits))
+    settings = TreeSettings(trees=2 * FOREST_PART + 3, depth=6, l2=0.0, forest=True)
+    model = fit_ensemble(spark, rows, label, settings)
+    assert tasks == [3] and len(model.features) == settings.trees
+    assert len({tuple(tree) for tree in model.thresholds}) == settings.trees
+    # Every tree counts the same: together they give the label's mean and follow it.
+    found = model.predict(rows)
+    assert found.mean() == pytest.approx(label.mean(), abs=0.2) and np.corrcoef(found, label)[0, 1] > 0.9
