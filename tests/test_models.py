@@ -119,3 +119,18 @@ def test_bundle_roundtrip_and_scoring(spark, planted):
     assert loaded == b
     scored = bundles.score_rows(planted.limit(5), loaded).collect()
     assert len(scored) == 10 and all(r.prediction is not None for r in scored)
+
+
+def test_sequence_fits_store_their_windows(spark, planted):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from tagcast.session import STAGING_SETTINGS
+
+    windows = planted.select("instance_id", "timestamp", "split", F.array(F.array("x1", "x2")).alias("window"), F.col("y").alias("label"))
+    settings = lambda: [spark.conf.get(key, None) for key in STAGING_SETTINGS]
+    before = settings()
+    with ThreadPoolExecutor(2) as pool:
+        fits = list(pool.map(models.fit_sequences, [windows, windows]))
+    assert settings() == before
+    for _, scored in fits:
+        assert scored.inputFiles() and scored.where("prediction IS NOT NULL").count() == planted.count()
