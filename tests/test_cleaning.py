@@ -67,6 +67,18 @@ def test_fill_crosses_chunks(spark):
     assert got == [1, 2, 3, 4, 5, 6, 7, 7, 7, 7]
 
 
+def test_fill_crosses_blocks(spark):
+    """Gaps at the ends of a block, and blocks without any value, use the nearest values of other blocks."""
+    base = dt.datetime(2024, 3, 1)
+    values = [None, None, None, 3.0, None, None, None, None, None, 9.0, None, None, None]
+    rows = [(key, base + dt.timedelta(minutes=i), v, None) for key in "ab" for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "instance_id string, timestamp timestamp, x double, empty double")
+    for block_rows in (1, 2, 3, 5, 50):
+        got = clean.fill_gaps(df, ["x", "empty"], block_rows=block_rows).orderBy("instance_id", "timestamp").collect()
+        assert [r.x for r in got] == 2 * [3, 3, 3, 3, 4, 5, 6, 7, 8, 9, 9, 9, 9]
+        assert all(r.empty is None for r in got)
+
+
 def test_resample_worked_example(spark):
     rows = [("a", dt.datetime(2024, 1, 2, 0, 1), 1.0), ("a", dt.datetime(2024, 1, 2, 0, 15), 2.0)]
     df = spark.createDataFrame(rows, "instance_id string, timestamp timestamp, x double")
