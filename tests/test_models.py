@@ -134,3 +134,12 @@ def test_sequence_fits_store_their_windows(spark, planted):
     assert settings() == before
     for _, scored in fits:
         assert scored.inputFiles() and scored.where("prediction IS NOT NULL").count() == planted.count()
+
+
+def test_labels_with_horizons_of_their_own(spark):
+    from tagcast.operators import sequences
+
+    rows = [(key, BASE + dt.timedelta(minutes=i), float(i), float(10 * i)) for key in "ab" for i in range(6)]
+    frame = series.with_positions(spark.createDataFrame(rows, "instance_id string, timestamp timestamp, x double, y double"))
+    found = sequences.with_labels(frame, {"x_ahead": ("x", 2), "y_ahead": ("y", 4)}).orderBy("instance_id", "timestamp").collect()
+    assert [(r.x_ahead, r.y_ahead) for r in found] == 2 * [(2, 40), (3, 50), (4, None), (5, None), (None, None), (None, None)]
