@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tagcast.operators import delays, tag_quality
 from tagcast.plans import features
@@ -26,6 +27,25 @@ def test_quality_of_one_sensor(spark):
     assert tuple(do)[2:] == (9, 7 / 9, 6, 5, START, START + dt.timedelta(hours=80), 55 * 3600.0, 3)
 
 
+def test_flat_runs_and_gaps_cross_days(spark):
+    # Hours and values; a run may fill whole days, end with one, or begin inside one.
+    series = {"long": [(1, 1.0), (5, 2.0), (30, 2.0), (54, 2.0), (78, 2.0), (79, 3.0), (100, 3.0)], "one": [(3, 7.0), (30, 7.0), (31, 7.0)],
+              "none": [(0, 1.0), (24, 2.0), (48, 1.0)], "inside": [(0, 1.0), (1, 2.0), (2, 2.0), (3, 2.0), (4, 1.0), (24, 1.0)]}
+    rows = [("p", tag, START + dt.timedelta(hours=h), v, "ONLINE", n) for tag, points in series.items() for n, (h, v) in enumerate(points)]
+    frame = spark.createDataFrame(rows, "instance_id string, tag string, time timestamp, value double, status string, seq long")
+    found = {r.tag: (r.longest_flat, r.longest_gap_s / 3600) for r in tag_quality.tag_quality(frame).collect()}
+    assert found == {"long": (4, 25.0), "one": (3, 27.0), "none": (1, 24.0), "inside": (3, 20.0)}
+
+
+def test_tasks_group_a_bounded_number_of_points(spark):
+    times = F.timestamp_seconds(F.lit(1_709_251_200) + F.col("id") * 600)
+    history = spark.range(20_000).select(F.concat(F.lit("p"), F.col("id") % 2).alias("instance_id"), F.concat(F.lit("do"), F.col("id") % 3).alias("tag"),
+                                         times.alias("time"), F.rand(1).alias("value"), F.lit("ONLINE").alias("status"), F.col("id").alias("seq"))
+    points = tag_quality.stored_points(history, task_rows=500)
+    sizes = points.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert sizes.sum() == 20_000 and sizes.max() <= 5 * 500
+
+
 @pytest.mark.parametrize("block_rows", [50_000, 7, 2])
 def test_planted_delay_is_found_in_blocks_of_any_size(spark, block_rows):
     x = np.random.default_rng(1).normal(100, 5, 40)
