@@ -19,7 +19,7 @@ from tagcast.functions.columns import nan_to_null
 from tagcast.operators import records
 from tagcast.operators.reshape import ONLINE
 from tagcast.schemas import TAG_POINT_SCHEMA, sensor_record_schema
-from tagcast.session import materialize
+from tagcast.session import stage_table
 from tagcast.streaming import batches
 
 POINT_COLUMNS = ["instance_id", "tag", "time", "value", "seq"]
@@ -78,7 +78,7 @@ class PointUpsert:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = latest_arrival(online_points(batch)).withColumn("day", F.to_date("time"))
+        fresh = online_points(batch).withColumn("day", F.to_date("time"))
         days = [r[0] for r in fresh.select("day").distinct().collect()]
         if not days:
             return
@@ -88,7 +88,8 @@ class PointUpsert:
         else:
             current = spark.createDataFrame([], TAG_POINT_SCHEMA).select(*POINT_COLUMNS).withColumn(
                 "day", F.to_date("time"))
-        merged = materialize(latest_arrival(current.unionByName(fresh)))
+        # Stored first, as the days are read from the table that they replace.
+        merged = stage_table(latest_arrival(current.unionByName(fresh)), "merged-points")
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(self.table_dir))
 
